@@ -10,8 +10,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from workledger.operators import money, time_reports
+from workledger.operators import checks, money, time_reports
 from workledger.plans.reports import reporting_day
+from workledger.schema import CORE_TABLES
+from workledger.session import checkpoint_root, new_scratch_dir
 from workledger.sources.tables import load_tables
 
 TIME_TABLES = ("day_entries", "tasks", "projects", "trade_subjects")
@@ -139,3 +141,38 @@ def incoming_payments(spark: SparkSession, source: str) -> DataFrame:
 
 def outgoing_payments(spark: SparkSession, source: str) -> DataFrame:
     return money.outgoing_payments(_load(spark, source, PAYMENT_TABLES))
+
+
+# Integrity checks ---------------------------------------------------------
+
+
+def _core(spark: SparkSession, source: str) -> dict[str, DataFrame]:
+    return _load(spark, source, CORE_TABLES)
+
+
+def check_not_null(spark: SparkSession, source: str) -> DataFrame:
+    return checks.check_not_null(_core(spark, source))
+
+
+def check_unique(spark: SparkSession, source: str) -> DataFrame:
+    return checks.check_unique(_core(spark, source))
+
+
+def check_foreign_keys(spark: SparkSession, source: str) -> DataFrame:
+    return checks.check_foreign_keys(_core(spark, source))
+
+
+def check_enums(spark: SparkSession, source: str) -> DataFrame:
+    return checks.check_enums(_core(spark, source))
+
+
+def check_lengths(spark: SparkSession, source: str) -> DataFrame:
+    return checks.check_lengths(_core(spark, source))
+
+
+def validate_and_quarantine(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Split every table into clean and quarantined rows below ``target``
+    (a new folder below the checkpoint root when not given)."""
+    checkpoint_root(spark)
+    target = target or new_scratch_dir(spark, "quarantine")
+    return checks.validate_and_quarantine(spark, _core(spark, source), target)
