@@ -10,7 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from workledger.operators import checks, money, time_reports
+from pyspark.sql import functions as F
+
+from workledger.operators import checks, ids, money, tasks, time_reports, tracking
 from workledger.plans.reports import reporting_day
 from workledger.schema import CORE_TABLES
 from workledger.session import checkpoint_root, new_scratch_dir
@@ -176,3 +178,70 @@ def validate_and_quarantine(spark: SparkSession, source: str, target: str | None
     checkpoint_root(spark)
     target = target or new_scratch_dir(spark, "quarantine")
     return checks.validate_and_quarantine(spark, _core(spark, source), target)
+
+
+# Task lookup and tracking -------------------------------------------------
+
+TRACKING_TABLES = ("commands", "tasks", "day_entries")
+BY_WORKER = ("worker_id",)
+
+
+def search_tasks(spark: SparkSession, source: str, term: str = "Review") -> DataFrame:
+    return tasks.search_tasks(_load(spark, source, ("tasks", "projects")), term)
+
+
+def search_tasks_ignore_case(spark: SparkSession, source: str, term: str = "Review") -> DataFrame:
+    return tasks.search_tasks(_load(spark, source, ("tasks", "projects")), term, ignore_case=True)
+
+
+def resolve_task_ids(spark: SparkSession, source: str) -> DataFrame:
+    return tasks.resolve_task_ids(_load(spark, source, ("commands", "tasks")))
+
+
+def create_tasks(spark: SparkSession, source: str) -> DataFrame:
+    return tasks.create_tasks(_load(spark, source, ("commands", "tasks")))
+
+
+def find_or_create_tasks(spark: SparkSession, source: str) -> DataFrame:
+    _, resolved, _ = tasks.find_or_create_tasks(_load(spark, source, ("commands", "tasks")))
+    return resolved
+
+
+def replay_created_tasks(spark: SparkSession, source: str) -> DataFrame:
+    _, _, created = tasks.find_or_create_tasks(_load(spark, source, ("commands", "tasks")))
+    return created
+
+
+def open_entries(spark: SparkSession, source: str) -> DataFrame:
+    return tracking.open_entries(_load(spark, source, TRACKING_TABLES))
+
+
+def stop_entries(spark: SparkSession, source: str) -> DataFrame:
+    return tracking.stop_entries(_load(spark, source, ("commands", "day_entries")))
+
+
+def stop_entries_by_worker(spark: SparkSession, source: str) -> DataFrame:
+    return tracking.stop_entries(_load(spark, source, ("commands", "day_entries")), by=BY_WORKER)
+
+
+def replay_commands(spark: SparkSession, source: str) -> DataFrame:
+    return tracking.replay_commands(_load(spark, source, TRACKING_TABLES))["day_entries"]
+
+
+def replay_commands_by_worker(spark: SparkSession, source: str) -> DataFrame:
+    return tracking.replay_commands(_load(spark, source, TRACKING_TABLES), by=BY_WORKER)["day_entries"]
+
+
+def replay_rejected_commands(spark: SparkSession, source: str) -> DataFrame:
+    return tracking.rejected_commands(_load(spark, source, ("commands", "tasks")))
+
+
+def assign_ids(spark: SparkSession, source: str) -> DataFrame:
+    """Ids above the stored entries for the distinct timed start commands, in (ts, seq) order."""
+    db = _load(spark, source, ("commands", "day_entries"))
+    starts = (
+        tasks.distinct_commands(db["commands"])
+        .where((F.col("action") == tasks.START) & F.col("ts").isNotNull())
+        .select("seq", "ts")
+    )
+    return ids.assign_ids(starts, ["ts", "seq"], ids.max_id(db["day_entries"])).select("seq", "id")
