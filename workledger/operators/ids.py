@@ -41,6 +41,8 @@ def with_buckets(df: DataFrame, key: Column, buckets: int | None = None) -> Data
     if n > 1:
         probs = [i / n for i in range(1, n)]
         cuts = sorted(set(keyed.approxQuantile("_order_key", probs, 1.0 / (4 * n))))
+    if not cuts:
+        return df.withColumn(BUCKET, F.lit(0))
     splits = [float("-inf"), *cuts, float("inf")]
     bucketizer = Bucketizer(splits=splits, inputCol="_order_key", outputCol="_b", handleInvalid="keep")
     out = bucketizer.transform(keyed)

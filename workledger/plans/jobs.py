@@ -13,10 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from workledger.operators import checks, ids, money, tasks, time_reports, tracking
+from workledger.plans import ingest, reports
 from workledger.plans.reports import reporting_day
 from workledger.schema import CORE_TABLES
 from workledger.session import checkpoint_root, new_scratch_dir
-from workledger.sources.tables import load_tables
+from workledger.sources import sinks
+from workledger.sources.tables import load_tables as read_tables
+from workledger.sources.tables import table_row_counts
 
 TIME_TABLES = ("day_entries", "tasks", "projects", "trade_subjects")
 INVOICE_TABLES = ("invoices", "trade_subjects", "currencies", "exchange_rates")
@@ -24,7 +27,8 @@ PAYMENT_TABLES = ("payments", "invoice_payments", "exchange_rates", "trade_subje
 
 
 def _load(spark: SparkSession, source: str, names) -> dict[str, DataFrame]:
-    return load_tables(spark, source, names)
+    checkpoint_root(spark)
+    return read_tables(spark, source, names)
 
 
 # Time reports -------------------------------------------------------------
@@ -245,3 +249,44 @@ def assign_ids(spark: SparkSession, source: str) -> DataFrame:
         .select("seq", "ts")
     )
     return ids.assign_ids(starts, ["ts", "seq"], ids.max_id(db["day_entries"])).select("seq", "id")
+
+
+# Loading, writing and publishing ------------------------------------------
+
+
+def load_tables(spark: SparkSession, source: str) -> DataFrame:
+    """Row count of every declared table and the command log; absent tables count 0."""
+    return table_row_counts(_load(spark, source, None))
+
+
+def write_tables(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Copy the stored tables to a new location and read ``day_entries`` back from it."""
+    names = [*CORE_TABLES, "commands"]
+    target = target or new_scratch_dir(spark, "tables")
+    sinks.write_tables(_load(spark, source, names), target, source=source)
+    return sinks.read_written(spark, target, "day_entries")
+
+
+def register_views(spark: SparkSession, source: str, as_of=None) -> DataFrame:
+    """Register tables and reports as views, then count each report's rows through SQL."""
+    db = _load(spark, source, [*CORE_TABLES, "commands"])
+    reports.register_views(spark, db, as_of)
+    return reports.view_row_counts(spark, list(reports.REPORTS))
+
+
+def refresh_reports(spark: SparkSession, source: str, target: str | None = None, as_of=None) -> DataFrame:
+    """Write each of the twenty reports as its own table; counts read back from them."""
+    db = _load(spark, source, [*CORE_TABLES, "commands"])
+    return reports.refresh_reports(spark, db, target or new_scratch_dir(spark, "reports"), as_of)
+
+
+def ingest_command_log(spark: SparkSession, source: str, state: str | None = None) -> DataFrame:
+    """Apply the stored command log per worker and write the updated tables as a new version."""
+    log = _load(spark, source, ("commands",))["commands"]
+    return ingest.ingest_command_log(spark, source, log, state or new_scratch_dir(spark, "tracking"))
+
+
+def replay_commands_incremental(spark: SparkSession, source: str, state: str | None = None) -> DataFrame:
+    """Apply the stored command log one month at a time, each run continuing from the last."""
+    log = _load(spark, source, ("commands",))["commands"]
+    return ingest.replay_month_by_month(spark, source, log, state or new_scratch_dir(spark, "monthly"))
