@@ -75,8 +75,25 @@ def replay(tasks: list[dict], entries: list[dict], commands: list[dict], by_work
                     "stop": None,
                     "invoiced": False,
                     "worker_id": c["worker_id"],
+                    "seq": c["seq"],
+                    "task_name": name,
                 }
             )
             entries.append(entry)
             running.setdefault(timeline, []).append(entry)
     return tasks, entries, rejected
+
+
+def late_seqs(commands: list[dict], delay) -> set:
+    """Commands whose ts is more than ``delay`` before the greatest ts of any smaller seq."""
+    late = set()
+    best = None
+    for seq in sorted({c["seq"] for c in commands}):
+        rows = [c for c in commands if c["seq"] == seq]
+        ts = rows[0]["ts"]
+        if ts is not None and best is not None and ts < best - delay:
+            late.add(seq)
+        for c in rows:
+            if c["ts"] is not None and (best is None or c["ts"] > best):
+                best = c["ts"]
+    return late

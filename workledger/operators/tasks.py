@@ -88,7 +88,7 @@ def resolve_task_ids(db: Db) -> DataFrame:
     )
 
 
-def name_resolution(db: Db, starts: DataFrame) -> tuple[DataFrame, DataFrame]:
+def name_resolution(db: Db, starts: DataFrame, base_id: int | None = None) -> tuple[DataFrame, DataFrame]:
     """Resolve the names of accepted starts, per lower-cased name.
 
     ``starts`` are accepted start commands (one per seq).  Returns
@@ -103,7 +103,8 @@ def name_resolution(db: Db, starts: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     A new name is created by its first start, in ``(ts, seq)`` order, that
     is at most the name-length limit; earlier starts with that name fail,
-    later ones find the created task.
+    later ones find the created task.  Created ids start above
+    ``base_id`` (default: the greatest stored task id).
     """
     named = starts.where(has_name()).withColumn("_key", name_key("task_name"))
     fits = F.length("task_name") <= TASK_NAME_LIMIT
@@ -116,7 +117,8 @@ def name_resolution(db: Db, starts: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.col("_first.seq").alias("seq"),
         F.col("_first.task_name").alias("task_name"),
     )
-    numbered = assign_ids(creators, ["ts", "seq"], max_id(db["tasks"]), id_col="_created_id")
+    base = max_id(db["tasks"]) if base_id is None else base_id
+    numbered = assign_ids(creators, ["ts", "seq"], base, id_col="_created_id")
     per_name = per_name.join(numbered.select("_key", "_created_id"), "_key", "left").select(
         "_key",
         "_matches",
