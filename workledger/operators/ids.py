@@ -29,18 +29,31 @@ def default_buckets(df: DataFrame) -> int:
     return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
-def with_buckets(df: DataFrame, key: Column, buckets: int | None = None) -> DataFrame:
-    """Add ``_bucket``: the index of ``key`` among approximate quantiles.
+def quantile_cuts(df: DataFrame, key: Column, buckets: int | None = None) -> list[float]:
+    """Approximate quantiles of ``key`` cutting ``df`` into ``buckets`` parts of similar size.
+
+    One pass over ``df`` builds a quantile sketch; only the cut values
+    (as many as buckets) come back to the driver.
+    """
+    n = buckets or default_buckets(df)
+    if n <= 1:
+        return []
+    probs = [i / n for i in range(1, n)]
+    keyed = df.select(key.cast("double").alias("_order_key"))
+    return sorted(set(keyed.approxQuantile("_order_key", probs, 1.0 / (4 * n))))
+
+
+def with_buckets(
+    df: DataFrame, key: Column, buckets: int | None = None, cuts: list[float] | None = None
+) -> DataFrame:
+    """Add ``_bucket``: the index of ``key`` among approximate quantiles (or given ``cuts``).
 
     Buckets follow the order of ``key`` and hold similar numbers of rows;
     equal keys always share a bucket.  Rows with a NULL key get bucket 0.
     """
-    n = buckets or default_buckets(df)
+    if cuts is None:
+        cuts = quantile_cuts(df, key, buckets)
     keyed = df.withColumn("_order_key", key.cast("double"))
-    cuts: list[float] = []
-    if n > 1:
-        probs = [i / n for i in range(1, n)]
-        cuts = sorted(set(keyed.approxQuantile("_order_key", probs, 1.0 / (4 * n))))
     if not cuts:
         return df.withColumn(BUCKET, F.lit(0))
     splits = [float("-inf"), *cuts, float("inf")]
@@ -56,6 +69,7 @@ def assign_ids(
     id_col: str = "id",
     buckets: int | None = None,
     key: Column | None = None,
+    cuts: list[float] | None = None,
 ) -> DataFrame:
     """Number the rows of ``df`` ``base + 1, base + 2, ...`` in ``order_by`` order.
 
@@ -67,7 +81,7 @@ def assign_ids(
     if key is None:
         dtype = dict(df.dtypes)[first]
         key = time_key(first) if dtype.startswith("timestamp") else F.col(first)
-    bucketed = with_buckets(df, key, buckets)
+    bucketed = with_buckets(df, key, buckets, cuts)
     counts = bucketed.groupBy(BUCKET).agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     # One row per bucket: the bucket count bounds its size, so it is broadcast.

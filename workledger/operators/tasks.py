@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from workledger.functions.columns import ascii_lower, contains_pattern, name_key
 from workledger.operators.ids import assign_ids, max_id
 from workledger.schema import TASK_NAME_LIMIT
+from workledger.session import checkpoint_root
 
 Db = dict[str, DataFrame]
 
@@ -106,11 +107,13 @@ def name_resolution(db: Db, starts: DataFrame, base_id: int | None = None) -> tu
     later ones find the created task.  Created ids start above
     ``base_id`` (default: the greatest stored task id).
     """
+    checkpoint_root(starts.sparkSession)
     named = starts.where(has_name()).withColumn("_key", name_key("task_name"))
     fits = F.length("task_name") <= TASK_NAME_LIMIT
     first_fit = F.min(F.when(fits, F.struct("ts", "seq", "task_name")))
     per_key = named.groupBy("_key").agg(first_fit.alias("_first"))
-    per_name = per_key.join(task_name_index(db["tasks"]), "_key", "left")
+    # One row per distinct name; read again for the ids of created tasks.
+    per_name = per_key.join(task_name_index(db["tasks"]), "_key", "left").checkpoint()
     creators = per_name.where(F.col("_matches").isNull() & F.col("_first").isNotNull()).select(
         "_key",
         F.col("_first.ts").alias("ts"),

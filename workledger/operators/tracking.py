@@ -30,8 +30,9 @@ from pyspark.sql import functions as F
 
 from workledger.functions.columns import seconds_of_day
 from workledger.operators import tasks as T
-from workledger.operators.ids import BUCKET, assign_ids, max_id, time_key, with_buckets
+from workledger.operators.ids import BUCKET, assign_ids, max_id, quantile_cuts, time_key, with_buckets
 from workledger.schema import DAY_ENTRY_COLUMNS
+from workledger.session import checkpoint_root
 
 Db = dict[str, DataFrame]
 
@@ -40,12 +41,15 @@ def _entry_columns(df: DataFrame) -> DataFrame:
     return df.select(*DAY_ENTRY_COLUMNS)
 
 
-def with_next_command(df: DataFrame, by: tuple[str, ...], buckets: int | None = None) -> DataFrame:
+def with_next_command(
+    df: DataFrame, by: tuple[str, ...], buckets: int | None = None, cuts: list[float] | None = None
+) -> DataFrame:
     """Add ``_next_ts``: the time of the next row of the same timeline in ``(ts, seq)`` order.
 
-    ``df`` must hold one row per ``seq`` with a non-NULL ``ts``.
+    ``df`` must hold one row per ``seq`` with a non-NULL ``ts``.  ``cuts``
+    (microsecond time keys) may be given to reuse buckets already computed.
     """
-    bucketed = with_buckets(df, time_key("ts"), buckets)
+    bucketed = with_buckets(df, time_key("ts"), buckets, cuts)
     in_group = Window.partitionBy(*by, BUCKET).orderBy("ts", "seq")
     with_lead = bucketed.withColumn("_next_ts", F.lead("ts").over(in_group))
     firsts = bucketed.groupBy(*by, BUCKET).agg(F.min("ts").alias("_first_ts"))
@@ -94,16 +98,73 @@ def stop_entries(db: Db, by: tuple[str, ...] = ()) -> DataFrame:
 
 
 def _resolved_commands(db: Db) -> tuple[DataFrame, DataFrame]:
-    """Accepted commands with their resolution, and the created tasks."""
+    """Accepted commands with their resolution, and the created tasks.
+
+    The per-name resolution (one row per distinct name) and the resolved
+    log are checkpointed: every later step (time buckets, ``lead``, ids,
+    closing stored entries) reads them several times, and the checkpoint
+    cuts the lineage so a lost executor never recomputes name resolution.
+    """
+    checkpoint_root(db["commands"].sparkSession)
     accepted = T.accepted_commands(db["commands"])
     per_name, created = T.name_resolution(db, accepted.where(F.col("action") == T.START))
-    return T.with_outcome(accepted, per_name), created
+    resolved = T.with_outcome(accepted, per_name).checkpoint()
+    return resolved, created
+
+
+def apply_timeline(applied: DataFrame, by: tuple[str, ...], base_id: int, buckets: int | None = None) -> DataFrame:
+    """New entries from applied commands: numbered starts with the time of the next command.
+
+    The log is range-partitioned once by time bucket (buckets cut at
+    quantiles of ``ts``).  On that partitioning, one window numbers the
+    starts within each bucket and another finds, within each (timeline,
+    bucket) group, the next command; neither needs another shuffle.  Two
+    small tables (one row per bucket, one row per timeline and bucket)
+    supply each bucket's id offset and each group's successor across the
+    bucket boundary.
+    """
+    cuts = quantile_cuts(applied, time_key("ts"), buckets)
+    parts = len(cuts) + 1
+    is_start = (F.col("action") == T.START).cast("long")
+    bucketed = with_buckets(applied, time_key("ts"), cuts=cuts).repartitionByRange(parts, BUCKET)
+    in_bucket = Window.partitionBy(BUCKET).orderBy("ts", "seq")
+    in_group = Window.partitionBy(BUCKET, *by).orderBy("ts", "seq")
+    ranked = bucketed.withColumns(
+        {
+            "_start_rank": F.sum(is_start).over(in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
+            "_next_ts": F.lead("ts").over(in_group),
+        }
+    )
+    starts_before = Window.orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (
+        bucketed.groupBy(BUCKET)
+        .agg(F.sum(is_start).alias("_starts"))
+        .select(BUCKET, F.coalesce(F.sum("_starts").over(starts_before), F.lit(0)).alias("_offset"))
+    )
+    later = Window.partitionBy(*by).orderBy(BUCKET)
+    successors = (
+        bucketed.groupBy(*by, BUCKET)
+        .agg(F.min("ts").alias("_first_ts"))
+        .select(*by, BUCKET, F.lead("_first_ts").over(later).alias("_succ_ts"))
+    )
+    starts = ranked.where(F.col("action") == T.START)
+    # One row per bucket: bounded by the bucket count, so it is broadcast.
+    numbered = starts.join(F.broadcast(offsets), BUCKET).join(successors, [*by, BUCKET], "left")
+    return numbered.select(
+        (F.lit(base_id) + F.col("_offset") + F.col("_start_rank")).cast("long").alias("id"),
+        "task_id",
+        F.to_date("ts").alias("date"),
+        seconds_of_day("ts").alias("start"),
+        seconds_of_day(F.coalesce("_next_ts", "_succ_ts")).alias("stop"),
+        F.lit(False).alias("invoiced"),
+        "worker_id",
+    )
 
 
-def new_entries(applied: DataFrame, base_id: int) -> DataFrame:
+def new_entries(applied: DataFrame, base_id: int, cuts: list[float] | None = None) -> DataFrame:
     """Entries opened by applied starts (with ``_next_ts``), numbered in ``(ts, seq)`` order."""
     starts = applied.where(F.col("action") == T.START)
-    numbered = assign_ids(starts, ["ts", "seq"], base_id)
+    numbered = assign_ids(starts, ["ts", "seq"], base_id, cuts=cuts)
     return numbered.select(
         "id",
         "task_id",
@@ -132,8 +193,7 @@ def replay_commands(db: Db, by: tuple[str, ...] = (), buckets: int | None = None
     resolved, created = _resolved_commands(db)
     applied = resolved.where(F.col("outcome") != T.REJECTED)
     keep = list(dict.fromkeys(["seq", "ts", "action", "task_id", "worker_id", *by]))
-    timeline = with_next_command(applied.select(*keep), by, buckets)
-    entries = new_entries(timeline, max_id(db["day_entries"]))
+    entries = apply_timeline(applied.select(*keep), by, max_id(db["day_entries"]), buckets)
     stored = close_open_entries(db["day_entries"], first_command_per_timeline(applied, by), by)
     return {
         "tasks": db["tasks"].unionByName(created),
