@@ -74,31 +74,38 @@ def check_not_null(db: Db) -> DataFrame:
     return _union(_spark(db), parts)
 
 
+def _stacked(parts: list[DataFrame]) -> DataFrame | None:
+    return reduce(DataFrame.unionByName, parts) if parts else None
+
+
 def check_unique(db: Db) -> DataFrame:
     """Every row whose non-NULL key value occurs more than once in its table.
 
-    Keys are counted with a partial aggregate, so even a value stored a
-    huge number of times is reduced map-side; only the repeated values are
-    joined back to the table.
+    All keys of all tables are stacked as ``(table, column, value)`` and
+    counted in one aggregate, partial on the map side, so even a value
+    stored a huge number of times is reduced before the shuffle; only the
+    repeated values are joined back to the stacked keys.
     """
-    parts = []
-    for name, spec, df in _checked_tables(db):
-        for col in spec.columns:
-            if not col.unique:
-                continue
-            repeated = (
-                df.where(F.col(col.name).isNotNull())
-                .groupBy(col.name)
-                .agg(F.count(F.lit(1)).alias("_n"))
-                .where(F.col("_n") > 1)
-                .select(col.name)
-            )
-            parts.append(
-                df.select("id", col.name)
-                .join(repeated, col.name, "left_semi")
-                .select(*_violation(name, col.name, "unique", F.col("id"), F.col(col.name)))
+    keys = _stacked(
+        [
+            df.where(F.col(col.name).isNotNull()).select(
+                F.lit(name).alias("table_name"),
+                F.lit(col.name).alias("column_name"),
+                F.col("id").cast("long").alias("row_id"),
+                F.col(col.name).cast("string").alias("value"),
             )
-    return _union(_spark(db), parts)
+            for name, spec, df in _checked_tables(db)
+            for col in spec.columns
+            if col.unique
+        ]
+    )
+    if keys is None:
+        return _union(_spark(db), [])
+    group = ["table_name", "column_name", "value"]
+    repeated = keys.groupBy(*group).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).drop("_n")
+    return keys.join(repeated, group, "left_semi").select(
+        "table_name", "column_name", F.lit("unique").alias("rule"), "row_id", "value"
+    )
 
 
 def check_foreign_keys(db: Db) -> DataFrame:
