@@ -115,20 +115,41 @@ def _resolved_commands(db: Db) -> tuple[DataFrame, DataFrame]:
 def apply_timeline(applied: DataFrame, by: tuple[str, ...], base_id: int, buckets: int | None = None) -> DataFrame:
     """New entries from applied commands: numbered starts with the time of the next command.
 
-    The log is range-partitioned once by time bucket (buckets cut at
-    quantiles of ``ts``).  On that partitioning, one window numbers the
-    starts within each bucket and another finds, within each (timeline,
-    bucket) group, the next command; neither needs another shuffle.  Two
-    small tables (one row per bucket, one row per timeline and bucket)
-    supply each bucket's id offset and each group's successor across the
-    bucket boundary.
+    The log is cut into buckets at quantiles of ``ts`` and range-partitioned
+    once by bucket.  On that partitioning one window numbers the starts
+    within each bucket and another finds, within each (timeline, bucket)
+    group, the next command; neither needs another shuffle.  Before the
+    shuffle, each group gets one *sentinel* row holding the first time of
+    its timeline's next non-empty bucket, so ``lead`` carries the last
+    command of a group across the bucket boundary by itself.  Both helper
+    tables (one row per bucket, one row per timeline and bucket) come from
+    partial aggregates of the rows before the shuffle.
     """
     cuts = quantile_cuts(applied, time_key("ts"), buckets)
     parts = len(cuts) + 1
     is_start = (F.col("action") == T.START).cast("long")
-    bucketed = with_buckets(applied, time_key("ts"), cuts=cuts).repartitionByRange(parts, BUCKET)
-    in_bucket = Window.partitionBy(BUCKET).orderBy("ts", "seq")
-    in_group = Window.partitionBy(BUCKET, *by).orderBy("ts", "seq")
+    tagged = with_buckets(applied, time_key("ts"), cuts=cuts).select(
+        "seq", "ts", "action", "task_id", *dict.fromkeys(["worker_id", *by]), BUCKET
+    )
+    later = Window.partitionBy(*by).orderBy(BUCKET)
+    sentinels = (
+        tagged.groupBy(*by, BUCKET)
+        .agg(F.min("ts").alias("_first_ts"), F.first("worker_id").alias("_w"))
+        .select(*by, BUCKET, F.lead("_first_ts").over(later).alias("ts"), "_w")
+        .where(F.col("ts").isNotNull())
+        .select(
+            F.lit(None).cast("long").alias("seq"),
+            "ts",
+            F.lit(None).cast("string").alias("action"),
+            F.lit(None).cast("long").alias("task_id"),
+            *[F.col(c) for c in by if c != "worker_id"],
+            F.col("_w" if "worker_id" not in by else "worker_id").alias("worker_id"),
+            BUCKET,
+        )
+    )
+    bucketed = tagged.unionByName(sentinels).repartitionByRange(parts, BUCKET)
+    in_bucket = Window.partitionBy(BUCKET).orderBy("ts", F.col("seq").asc_nulls_last())
+    in_group = Window.partitionBy(BUCKET, *by).orderBy("ts", F.col("seq").asc_nulls_last())
     ranked = bucketed.withColumns(
         {
             "_start_rank": F.sum(is_start).over(in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
@@ -137,25 +158,18 @@ def apply_timeline(applied: DataFrame, by: tuple[str, ...], base_id: int, bucket
     )
     starts_before = Window.orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
-        bucketed.groupBy(BUCKET)
+        tagged.groupBy(BUCKET)
         .agg(F.sum(is_start).alias("_starts"))
         .select(BUCKET, F.coalesce(F.sum("_starts").over(starts_before), F.lit(0)).alias("_offset"))
     )
-    later = Window.partitionBy(*by).orderBy(BUCKET)
-    successors = (
-        bucketed.groupBy(*by, BUCKET)
-        .agg(F.min("ts").alias("_first_ts"))
-        .select(*by, BUCKET, F.lead("_first_ts").over(later).alias("_succ_ts"))
-    )
-    starts = ranked.where(F.col("action") == T.START)
     # One row per bucket: bounded by the bucket count, so it is broadcast.
-    numbered = starts.join(F.broadcast(offsets), BUCKET).join(successors, [*by, BUCKET], "left")
+    numbered = ranked.where(F.col("action") == T.START).join(F.broadcast(offsets), BUCKET)
     return numbered.select(
         (F.lit(base_id) + F.col("_offset") + F.col("_start_rank")).cast("long").alias("id"),
         "task_id",
         F.to_date("ts").alias("date"),
         seconds_of_day("ts").alias("start"),
-        seconds_of_day(F.coalesce("_next_ts", "_succ_ts")).alias("stop"),
+        seconds_of_day("_next_ts").alias("stop"),
         F.lit(False).alias("invoiced"),
         "worker_id",
     )
