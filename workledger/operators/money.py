@@ -31,6 +31,10 @@ def _rates(db: Db, key: str) -> DataFrame:
     return db["exchange_rates"].select(F.col("id").alias(key), F.col("rate").alias("_rate"))
 
 
+# Exact decimal type for sums of money products: 20 integer and 18 fractional digits.
+EXACT = "decimal(38,18)"
+
+
 def _rate():
     return F.coalesce(F.col("_rate"), F.lit(1.0))
 
@@ -104,13 +108,15 @@ def allocated_in_czk(db: Db) -> DataFrame:
     """Per payment, the sum of rate × amount over its allocations (``in_czk``).
 
     Allocations are aggregated by payment before they meet the payments,
-    with a partial aggregate on the map side.
+    with a partial aggregate on the map side.  The products are summed as
+    exact decimals and rounded to a double once, so the result does not
+    depend on how the allocations are partitioned or ordered.
     """
     alloc = db["invoice_payments"].select("payment_id", "amount", "exchange_rate_id")
     return (
         alloc.join(_rates(db, "exchange_rate_id"), "exchange_rate_id", "left")
         .groupBy("payment_id")
-        .agg(F.sum(_rate() * F.col("amount")).alias("in_czk"))
+        .agg(F.sum((_rate() * F.col("amount")).cast(EXACT)).cast("double").alias("in_czk"))
     )
 
 

@@ -28,8 +28,12 @@ LEFT JOIN exchange_rates r ON r.id = i.exchange_rate_id
 WHERE i.supplier_id IN {_OWN}
 """
 
+# Each product enters the exact decimal sum through its shortest text form,
+# and the sum becomes a double through its text form, which rounds correctly.
 _ALLOCATED = """
-(SELECT ip.payment_id, sum(coalesce(r.rate, 1.0) * ip.amount) AS in_czk
+(SELECT ip.payment_id,
+        CAST(CAST(sum(CAST(CAST(coalesce(r.rate, 1.0) * ip.amount AS VARCHAR) AS DECIMAL(38, 18))) AS VARCHAR)
+             AS DOUBLE) AS in_czk
  FROM invoice_payments ip LEFT JOIN exchange_rates r ON r.id = ip.exchange_rate_id
  GROUP BY ip.payment_id)
 """
