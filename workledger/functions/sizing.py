@@ -1,0 +1,20 @@
+"""Join-side sizing.
+
+A side is broadcast only after its size has been checked.  The check
+counts rows of a DataFrame that is already materialised (checkpointed or
+read from a written table), so it costs one cheap scan; above the bound
+the DataFrame is returned unchanged and Spark plans a shuffle join.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rows up to which a lookup table of a few narrow columns is broadcast.
+BROADCAST_ROWS = 2_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df``."""
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from workledger.functions.columns import ascii_lower, contains_pattern, name_key
+from workledger.functions.sizing import broadcast_if_small
 from workledger.operators.ids import assign_ids, max_id
 from workledger.schema import TASK_NAME_LIMIT
 from workledger.session import checkpoint_root
@@ -143,34 +144,43 @@ def name_resolution(db: Db, starts: DataFrame, base_id: int | None = None) -> tu
 def with_outcome(commands: DataFrame, per_name: DataFrame) -> DataFrame:
     """Add ``outcome``, ``reason`` and ``task_id`` to commands from the per-name resolution.
 
-    Starts without a name and all stops are ``found`` with a NULL task.
+    Starts without a name and all stops are ``found`` with a NULL task and
+    never enter the join, so they cannot pile up under a NULL key.  The
+    per-name table is broadcast when a count shows it is small.
     """
     is_named_start = (F.col("action") == START) & has_name()
-    keyed = commands.withColumn("_key", F.when(is_named_start, name_key("task_name")))
-    joined = keyed.join(per_name, "_key", "left")
+    others = commands.where(~is_named_start | is_named_start.isNull()).withColumns(
+        {
+            "outcome": F.lit(FOUND),
+            "reason": F.lit(None).cast("string"),
+            "task_id": F.lit(None).cast("long"),
+        }
+    )
+    named = commands.where(is_named_start).withColumn("_key", name_key("task_name"))
+    joined = named.join(broadcast_if_small(per_name), "_key", "left")
     before_creator = (F.col("ts") < F.col("_creator_ts")) | (
         (F.col("ts") == F.col("_creator_ts")) & (F.col("seq") < F.col("_creator_seq"))
     )
     is_creator = (F.col("ts") == F.col("_creator_ts")) & (F.col("seq") == F.col("_creator_seq"))
     reason = (
-        F.when(~is_named_start, F.lit(None))
-        .when(F.col("_matches") >= 2, F.lit(AMBIGUOUS))
+        F.when(F.col("_matches") >= 2, F.lit(AMBIGUOUS))
         .when(F.col("_matches") == 1, F.lit(None))
         .when(F.col("_created_id").isNull() | before_creator, F.lit(TOO_LONG))
     )
     outcome = (
         F.when(reason.isNotNull(), F.lit(REJECTED))
-        .when(is_named_start & F.col("_matches").isNull() & is_creator, F.lit(CREATED))
+        .when(F.col("_matches").isNull() & is_creator, F.lit(CREATED))
         .otherwise(F.lit(FOUND))
     )
     task_id = (
-        F.when(~is_named_start | reason.isNotNull(), F.lit(None))
+        F.when(reason.isNotNull(), F.lit(None))
         .when(F.col("_matches") == 1, F.col("_stored_id"))
         .otherwise(F.col("_created_id"))
     )
-    return joined.withColumns(
+    resolved = joined.withColumns(
         {"outcome": outcome, "reason": reason.cast("string"), "task_id": task_id.cast("long")}
     ).drop("_key", "_matches", "_stored_id", "_creator_ts", "_creator_seq", "_created_id")
+    return resolved.unionByName(others)
 
 
 def accepted_starts(commands: DataFrame) -> DataFrame:
