@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from workledger.schema import TABLES
-from workledger.session import checkpoint_root
+from workledger.session import checkpoint_root, materialize
 
 Db = dict[str, DataFrame]
 
@@ -207,7 +207,7 @@ def validate_and_quarantine(spark: SparkSession, db: Db, target: str) -> DataFra
     """
     target = target.rstrip("/")
     checkpoint_root(spark)
-    bad = quarantined_ids(all_violations(db)).checkpoint()
+    bad = materialize(quarantined_ids(all_violations(db)), "violations")
     summaries = []
     for name, _spec, df in _checked_tables(db):
         clean, quarantined = split_table(df, name, bad)

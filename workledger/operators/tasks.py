@@ -16,7 +16,7 @@ from workledger.functions.columns import ascii_lower, contains_pattern, name_key
 from workledger.functions.sizing import broadcast_if_small
 from workledger.operators.ids import assign_ids, max_id
 from workledger.schema import TASK_NAME_LIMIT
-from workledger.session import checkpoint_root
+from workledger.session import checkpoint_root, materialize
 
 Db = dict[str, DataFrame]
 
@@ -93,7 +93,8 @@ def resolve_task_ids(db: Db) -> DataFrame:
 def name_resolution(db: Db, starts: DataFrame, base_id: int | None = None) -> tuple[DataFrame, DataFrame]:
     """Resolve the names of accepted starts, per lower-cased name.
 
-    ``starts`` are accepted start commands (one per seq).  Returns
+    ``starts`` are accepted start commands; repeated deliveries of a
+    command may be present, as they change no per-name minimum.  Returns
     ``(per_name, created)``:
 
     * ``per_name``: one row per lower-cased name given by a start, with
@@ -114,7 +115,7 @@ def name_resolution(db: Db, starts: DataFrame, base_id: int | None = None) -> tu
     first_fit = F.min(F.when(fits, F.struct("ts", "seq", "task_name")))
     per_key = named.groupBy("_key").agg(first_fit.alias("_first"))
     # One row per distinct name; read again for the ids of created tasks.
-    per_name = per_key.join(task_name_index(db["tasks"]), "_key", "left").checkpoint()
+    per_name = materialize(per_key.join(task_name_index(db["tasks"]), "_key", "left"), "names")
     creators = per_name.where(F.col("_matches").isNull() & F.col("_first").isNotNull()).select(
         "_key",
         F.col("_first.ts").alias("ts"),
@@ -123,18 +124,24 @@ def name_resolution(db: Db, starts: DataFrame, base_id: int | None = None) -> tu
     )
     base = max_id(db["tasks"]) if base_id is None else base_id
     numbered = assign_ids(creators, ["ts", "seq"], base, id_col="_created_id")
-    per_name = per_name.join(numbered.select("_key", "_created_id"), "_key", "left").select(
-        "_key",
-        "_matches",
-        "_stored_id",
-        F.col("_first.ts").alias("_creator_ts"),
-        F.col("_first.seq").alias("_creator_seq"),
-        "_created_id",
+    # Written once: read for the size check, the lookup and the created tasks.
+    per_name = materialize(
+        per_name.join(numbered.select("_key", "_created_id"), "_key", "left")
+        .select(
+            "_key",
+            "_matches",
+            "_stored_id",
+            F.col("_first.ts").alias("_creator_ts"),
+            F.col("_first.seq").alias("_creator_seq"),
+            F.col("_first.task_name").alias("_creator_name"),
+            "_created_id",
+        ),
+        "resolved-names",
     )
-    created = numbered.select(
+    created = per_name.where(F.col("_created_id").isNotNull()).select(
         F.col("_created_id").alias("id"),
         F.lit(None).cast("long").alias("project_id"),
-        F.col("task_name").alias("name"),
+        F.col("_creator_name").alias("name"),
         F.lit(None).cast("string").alias("link"),
         F.lit(None).cast("long").alias("task_type_id"),
     )
@@ -144,49 +151,56 @@ def name_resolution(db: Db, starts: DataFrame, base_id: int | None = None) -> tu
 def with_outcome(commands: DataFrame, per_name: DataFrame) -> DataFrame:
     """Add ``outcome``, ``reason`` and ``task_id`` to commands from the per-name resolution.
 
-    Starts without a name and all stops are ``found`` with a NULL task and
-    never enter the join, so they cannot pile up under a NULL key.  The
-    per-name table is broadcast when a count shows it is small.
+    Starts without a name and all stops are ``found`` with a NULL task.
+    The per-name table is broadcast when a count shows it is small.  In a
+    shuffle join, commands without a name carry a NULL name key salted
+    with their ``seq``, so they spread over all partitions instead of
+    gathering under one NULL key, and still match nothing.
     """
-    is_named_start = (F.col("action") == START) & has_name()
-    others = commands.where(~is_named_start | is_named_start.isNull()).withColumns(
+    is_named_start = ((F.col("action") == START) & has_name()).cast("boolean")
+    named = F.coalesce(is_named_start, F.lit(False))
+    keyed = commands.withColumns(
         {
-            "outcome": F.lit(FOUND),
-            "reason": F.lit(None).cast("string"),
-            "task_id": F.lit(None).cast("long"),
+            "_key": F.when(named, name_key("task_name")),
+            "_salt": F.when(named, F.lit(0)).otherwise(F.col("seq")).cast("long"),
         }
     )
-    named = commands.where(is_named_start).withColumn("_key", name_key("task_name"))
-    joined = named.join(broadcast_if_small(per_name), "_key", "left")
+    lookup = broadcast_if_small(per_name).withColumn("_salt", F.lit(0).cast("long"))
+    joined = keyed.join(lookup, ["_key", "_salt"], "left")
     before_creator = (F.col("ts") < F.col("_creator_ts")) | (
         (F.col("ts") == F.col("_creator_ts")) & (F.col("seq") < F.col("_creator_seq"))
     )
     is_creator = (F.col("ts") == F.col("_creator_ts")) & (F.col("seq") == F.col("_creator_seq"))
     reason = (
-        F.when(F.col("_matches") >= 2, F.lit(AMBIGUOUS))
+        F.when(~named, F.lit(None))
+        .when(F.col("_matches") >= 2, F.lit(AMBIGUOUS))
         .when(F.col("_matches") == 1, F.lit(None))
         .when(F.col("_created_id").isNull() | before_creator, F.lit(TOO_LONG))
     )
     outcome = (
         F.when(reason.isNotNull(), F.lit(REJECTED))
-        .when(F.col("_matches").isNull() & is_creator, F.lit(CREATED))
+        .when(named & F.col("_matches").isNull() & is_creator, F.lit(CREATED))
         .otherwise(F.lit(FOUND))
     )
     task_id = (
-        F.when(reason.isNotNull(), F.lit(None))
+        F.when(~named | reason.isNotNull(), F.lit(None))
         .when(F.col("_matches") == 1, F.col("_stored_id"))
         .otherwise(F.col("_created_id"))
     )
-    resolved = joined.withColumns(
+    return joined.withColumns(
         {"outcome": outcome, "reason": reason.cast("string"), "task_id": task_id.cast("long")}
-    ).drop("_key", "_matches", "_stored_id", "_creator_ts", "_creator_seq", "_created_id")
-    return resolved.unionByName(others)
+    ).drop("_key", "_salt", "_matches", "_stored_id", "_creator_ts", "_creator_seq", "_created_id", "_creator_name")
 
 
 def accepted_starts(commands: DataFrame) -> DataFrame:
     return accepted_commands(commands).where(F.col("action") == START)
 
 
+def timed_starts(commands: DataFrame) -> DataFrame:
+    """Start commands with a time, repeated deliveries included (enough for name resolution)."""
+    return commands.where((F.col("action") == START) & F.col("ts").isNotNull())
+
+
 def find_or_create_tasks(db: Db) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Resolve every accepted start's name to one task, creating unknown names once.
 
@@ -195,8 +209,8 @@ def find_or_create_tasks(db: Db) -> tuple[DataFrame, DataFrame, DataFrame]:
     task_id``, outcome ``found``, ``created`` or ``rejected``); and the
     created tasks alone.
     """
+    per_name, created = name_resolution(db, timed_starts(db["commands"]))
     starts = accepted_starts(db["commands"])
-    per_name, created = name_resolution(db, starts)
     resolved = with_outcome(starts.where(has_name()), per_name).select("seq", "task_name", "outcome", "task_id")
     tasks = db["tasks"].unionByName(created)
     return tasks, resolved, created

@@ -32,7 +32,7 @@ from workledger.functions.columns import seconds_of_day
 from workledger.operators import tasks as T
 from workledger.operators.ids import BUCKET, assign_ids, max_id, quantile_cuts, time_key, with_buckets
 from workledger.schema import DAY_ENTRY_COLUMNS
-from workledger.session import checkpoint_root
+from workledger.session import checkpoint_root, materialize
 
 Db = dict[str, DataFrame]
 
@@ -101,14 +101,13 @@ def _resolved_commands(db: Db) -> tuple[DataFrame, DataFrame]:
     """Accepted commands with their resolution, and the created tasks.
 
     The per-name resolution (one row per distinct name) and the resolved
-    log are checkpointed: every later step (time buckets, ``lead``, ids,
-    closing stored entries) reads them several times, and the checkpoint
-    cuts the lineage so a lost executor never recomputes name resolution.
+    log are written once below the checkpoint root: every later step (time
+    buckets, ``lead``, ids, closing stored entries) reads them several
+    times, and a lost executor never recomputes name resolution.
     """
     checkpoint_root(db["commands"].sparkSession)
-    accepted = T.accepted_commands(db["commands"])
-    per_name, created = T.name_resolution(db, accepted.where(F.col("action") == T.START))
-    resolved = T.with_outcome(accepted, per_name).checkpoint()
+    per_name, created = T.name_resolution(db, T.timed_starts(db["commands"]))
+    resolved = materialize(T.with_outcome(T.accepted_commands(db["commands"]), per_name), "resolved-log")
     return resolved, created
 
 
