@@ -66,6 +66,22 @@ def closed_entries(db: Db, date_filter: Column | None = None) -> DataFrame:
     return de.where(cond)
 
 
+# Optional entry of the tables: seconds of closed entries per date and task,
+# shared by all reports of one job (see :func:`with_daily_seconds`).
+DAILY = "day_task_seconds"
+
+
+def daily_seconds(db: Db) -> DataFrame:
+    """Seconds of closed entries per date and task id (``date, task_id, _seconds``)."""
+    return closed_entries(db).groupBy("date", "task_id").agg(F.sum(duration()).alias("_seconds"))
+
+
+def with_daily_seconds(db: Db, daily: DataFrame) -> Db:
+    """The tables plus a precomputed :func:`daily_seconds`, which every report then reads
+    instead of the fact table."""
+    return {**db, DAILY: daily}
+
+
 def _time_by(
     db: Db,
     date_keys: list[tuple[str, Column]],
@@ -74,11 +90,14 @@ def _time_by(
     wrap_midnight: bool = False,
     date_filter: Column | None = None,
 ) -> DataFrame:
-    entries = closed_entries(db, date_filter)
     date_names = [name for name, _ in date_keys]
-    pre = entries.groupBy(*[expr.alias(name) for name, expr in date_keys], "task_id").agg(
-        F.sum(duration(wrap_midnight=wrap_midnight)).alias("_seconds")
-    )
+    grain = [expr.alias(name) for name, expr in date_keys]
+    if DAILY in db and not wrap_midnight:
+        daily = db[DAILY] if date_filter is None else db[DAILY].where(date_filter)
+        pre = daily.groupBy(*grain, "task_id").agg(F.sum("_seconds").alias("_seconds"))
+    else:
+        entries = closed_entries(db, date_filter)
+        pre = entries.groupBy(*grain, "task_id").agg(F.sum(duration(wrap_midnight=wrap_midnight)).alias("_seconds"))
     chain = task_chain(db).groupBy("task_id", *[k for k in chain_keys if k != "task_id"]).agg(
         F.count(F.lit(1)).alias("_copies")
     )

@@ -1,25 +1,31 @@
 """The twenty reports as one registry, plus the jobs that publish them.
 
 A report is a function of the loaded tables and the reporting day.  The
-registry lets a job build every report from one set of loaded tables, so
-shared scans (the fact table, the task chain) are planned once per report
-and no report is derived from another report's output.
+registry lets a job build every report from one set of loaded tables.  The
+publishing jobs first write the seconds per date and task once, and every
+time report aggregates that small table at its own grain, so the fact
+table is scanned once per job; no report is derived from another report's
+output.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from workledger.operators import money, time_reports
+from workledger.session import materialize
 
 Db = dict[str, DataFrame]
 
 ReportBuilder = Callable[[Db, dt.date], DataFrame]
 
+PARALLEL_WRITES = 4
+
 REPORTS: dict[str, ReportBuilder] = {
     "incoming_invoices": lambda db, day: money.incoming_invoices(db),
     "outgoing_invoices": lambda db, day: money.outgoing_invoices(db),
@@ -60,13 +66,24 @@ def reporting_day(db: Db, as_of: dt.date | str | None = None) -> dt.date:
     return newest if newest is not None else dt.date.today()
 
 
+def shared_inputs(db: Db) -> Db:
+    """The tables plus the seconds per date and task, written once for all reports.
+
+    Every time report then aggregates that small table at its own grain
+    instead of scanning the fact table again.
+    """
+    daily = materialize(time_reports.daily_seconds(db), "daily-seconds")
+    return time_reports.with_daily_seconds(db, daily)
+
+
 def register_views(spark: SparkSession, db: Db, as_of: dt.date | str | None = None) -> list[str]:
     """Register every table and every report as a temporary view by its name."""
     day = reporting_day(db, as_of)
     for name, df in db.items():
         df.createOrReplaceTempView(name)
+    shared = shared_inputs(db)
     for name, build in REPORTS.items():
-        build(db, day).createOrReplaceTempView(name)
+        build(shared, day).createOrReplaceTempView(name)
     return list(db) + list(REPORTS)
 
 
@@ -86,8 +103,15 @@ def refresh_reports(spark: SparkSession, db: Db, target: str, as_of: dt.date | s
     """
     day = reporting_day(db, as_of)
     target = target.rstrip("/")
-    for name, build in REPORTS.items():
-        build(db, day).write.mode("overwrite").parquet(f"{target}/{name}.parquet")
+    shared = shared_inputs(db)
+
+    def publish(item):
+        name, build = item
+        build(shared, day).write.mode("overwrite").parquet(f"{target}/{name}.parquet")
+
+    # The reports are independent jobs; a few run at once to keep executors busy.
+    with ThreadPoolExecutor(max_workers=PARALLEL_WRITES) as pool:
+        list(pool.map(publish, REPORTS.items()))
     parts = [
         spark.read.parquet(f"{target}/{name}.parquet")
         .agg(F.count(F.lit(1)).alias("rows"))
