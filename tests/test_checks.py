@@ -33,7 +33,7 @@ def _df(spark, table, rows, columns):
 
 @pytest.fixture()
 def planted(spark):
-    """Small tables with one fault of each kind next to values that must pass."""
+    """Small tables with one fault of each kind next to values that must pass (made up for the test)."""
     return {
         "trade_subjects": _df(spark, "trade_subjects", [(1, "Me Ltd"), (2, None), (3, "Globex")], "id long, name string"),
         "currencies": _df(

@@ -59,6 +59,7 @@ def run(spark, tracker, landing, checkpoint, finish):
 
 
 def test_golden_log_with_disorder(spark, tmp_path):
+    # Made-up tasks and commands for the test.
     t = dt.datetime
     tasks = [
         {"id": 1, "project_id": 1, "name": "fix login", "link": None, "task_type_id": None},

@@ -56,6 +56,7 @@ def test_created_tasks_and_outcomes_follow_model(stored):
 
 
 def _golden_db(spark):
+    # Made-up parties, projects, tasks, entries and commands for the test.
     parties = spark.createDataFrame(
         [(1, "Me Ltd", True), (2, "Acme", False), (3, "Globex", None), (4, "Me Two", True)],
         "id long, name string, me boolean",
