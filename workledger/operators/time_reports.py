@@ -40,8 +40,14 @@ def _as_of(as_of) -> Column:
     return F.lit(as_of)
 
 
+# Optional entry of the tables: the task chain, shared by all reports of one job.
+CHAIN = "task_chain"
+
+
 def task_chain(db: Db) -> DataFrame:
     """Task rows with their project and client, inner joined; one row per task row."""
+    if CHAIN in db:
+        return db[CHAIN]
     tasks = db["tasks"].select(
         F.col("id").alias("task_id"),
         F.col("name").alias("task_name"),
@@ -76,10 +82,13 @@ def daily_seconds(db: Db) -> DataFrame:
     return closed_entries(db).groupBy("date", "task_id").agg(F.sum(duration()).alias("_seconds"))
 
 
-def with_daily_seconds(db: Db, daily: DataFrame) -> Db:
-    """The tables plus a precomputed :func:`daily_seconds`, which every report then reads
-    instead of the fact table."""
-    return {**db, DAILY: daily}
+def with_daily_seconds(db: Db, daily: DataFrame, chain: DataFrame | None = None) -> Db:
+    """The tables plus a precomputed :func:`daily_seconds` (and optionally :func:`task_chain`),
+    which every report then reads instead of the fact table (and the three dimension joins)."""
+    shared = {**db, DAILY: daily}
+    if chain is not None:
+        shared[CHAIN] = chain
+    return shared
 
 
 def _time_by(

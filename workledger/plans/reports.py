@@ -67,13 +67,15 @@ def reporting_day(db: Db, as_of: dt.date | str | None = None) -> dt.date:
 
 
 def shared_inputs(db: Db) -> Db:
-    """The tables plus the seconds per date and task, written once for all reports.
+    """The tables plus the seconds per date and task and the task chain, written once.
 
-    Every time report then aggregates that small table at its own grain
-    instead of scanning the fact table again.
+    Every time report then aggregates the small daily table at its own
+    grain and reads the chain, instead of scanning the fact table and
+    joining the three dimensions again.
     """
     daily = materialize(time_reports.daily_seconds(db), "daily-seconds")
-    return time_reports.with_daily_seconds(db, daily)
+    chain = materialize(time_reports.task_chain(db), "task-chain")
+    return time_reports.with_daily_seconds(db, daily, chain)
 
 
 def register_views(spark: SparkSession, db: Db, as_of: dt.date | str | None = None) -> list[str]:
