@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.conftest import assert_same_rows, data_dir, duck_over, rows_of
+from tests.conftest import assert_same_rows, data_dir, rows_of
 from workledger.plans import jobs
 from workledger.plans import jobs_sql as q
 

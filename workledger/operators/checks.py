@@ -24,10 +24,6 @@ from workledger.session import checkpoint_root, materialize
 
 Db = dict[str, DataFrame]
 
-VIOLATION_COLUMNS = ["table_name", "column_name", "rule", "row_id", "value"]
-RULES = ("not_null", "unique", "foreign_key", "enum", "length")
-
-
 def _violation(table: str, column: str | SparkColumn, rule: str, row_id: SparkColumn, value: SparkColumn):
     col_name = F.lit(column) if isinstance(column, str) else column
     return [

@@ -29,9 +29,6 @@ from workledger.functions.columns import duration
 
 Db = dict[str, DataFrame]
 
-CHAIN_COLUMNS = ("task_id", "task_name", "link", "project_id", "project_name", "client_id", "client_name")
-
-
 def _as_of(as_of) -> Column:
     if as_of is None:
         return F.current_date()

@@ -13,7 +13,6 @@ come from one ``min``/``max`` query pushed to the database.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from workledger.functions.columns import seconds_of_day
@@ -91,7 +90,3 @@ def load_from_jdbc(
             out[name] = read_jdbc_table(spark, url, name, properties, partitions)
     return out
 
-
-def times_of_day(df: DataFrame, *columns: str) -> DataFrame:
-    """Seconds since midnight for timestamp columns carrying a time of day."""
-    return df.withColumns({c: seconds_of_day(F.col(c)) for c in columns})

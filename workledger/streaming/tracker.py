@@ -170,7 +170,7 @@ class StreamTracker:
             fresh = classified.where(F.col("_reason").isNull()).select(*COMMAND_COLUMNS)
             candidates = st["pending"].select(*COMMAND_COLUMNS).unionByName(fresh)
             if final or max_ts is None:
-                released, pending = candidates, candidates.limit(0)
+                released, pending = candidates, candidates.where(F.lit(False))
             else:
                 horizon = F.lit(max_ts - self.delay).cast("timestamp_ntz")
                 released = candidates.where(F.col("ts") <= horizon)
