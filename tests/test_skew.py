@@ -33,6 +33,7 @@ def test_hot_worker_replay_equals_model(spark):
         [r.asDict() for r in db["commands"].collect()],
         by_worker=True,
     )
+
     def key(r):
         return tuple((v is None, str(v)) for v in r)
 
