@@ -40,12 +40,16 @@ def _commit(spark: SparkSession, state: str, version: int, label: str) -> None:
     row.coalesce(1).write.mode("append").parquet(f"{state}/{RUNS}")
 
 
-def _latest(spark: SparkSession, state: str) -> tuple[int, list[str]]:
+def _latest(spark: SparkSession, state: str) -> int:
     runs = _committed(spark, state)
     if runs is None:
-        return 0, []
-    rows = runs.select("version", "label").collect()
-    return max(r.version for r in rows), [r.label for r in rows]
+        return 0
+    return runs.agg(F.max("version")).first()[0] or 0
+
+
+def _done(spark: SparkSession, state: str, label: str) -> bool:
+    runs = _committed(spark, state)
+    return runs is not None and runs.where(F.col("label") == label).limit(1).count() > 0
 
 
 def _version_dir(state: str, version: int) -> str:
@@ -72,7 +76,7 @@ def ingest_command_log(spark: SparkSession, source: str, log: DataFrame, state:
     appended, and ``day_entries`` is upserted by id: one row per id, with
     stops set and new entries added.  Returns ``day_entries`` as written.
     """
-    version, _ = _latest(spark, state)
+    version = _latest(spark, state)
     if version == 0:
         tables = load_tables(spark, source, ["tasks", "day_entries"])
         applied_before = spark.createDataFrame([], "seq long")
@@ -108,10 +112,10 @@ def replay_month_by_month(spark: SparkSession, source: str, log: DataFrame, stat
     """
     month_of = F.trunc(F.to_date("ts"), "month").alias("month")
     months = sorted(r.month for r in log.where(F.col("ts").isNotNull()).select(month_of).distinct().collect())
-    version, done = _latest(spark, state)
+    version = _latest(spark, state)
     for month in months:
         label = month.isoformat()
-        if label in done:
+        if _done(spark, state, label):
             continue
         if version == 0:
             tables = load_tables(spark, source, ["tasks", "day_entries"])

@@ -95,14 +95,22 @@ class StreamTracker:
     def _path(self, *parts: str) -> str:
         return "/".join([self.state, *parts])
 
-    def committed(self) -> list[int]:
+    def _commits(self) -> DataFrame | None:
         try:
-            rows = self.spark.read.parquet(self._path("commits.parquet")).select("batch_id").collect()
+            return self.spark.read.schema("batch_id long").parquet(self._path("commits.parquet"))
         except AnalysisException as err:
             if "PATH_NOT_FOUND" in str(err):
-                return []
+                return None
             raise
-        return sorted({r.batch_id for r in rows})
+
+    def last_committed(self, before: int | None = None) -> int | None:
+        """The newest committed batch id (below ``before`` when given), as one aggregate."""
+        commits = self._commits()
+        if commits is None:
+            return None
+        if before is not None:
+            commits = commits.where(F.col("batch_id") < before)
+        return commits.agg(F.max("batch_id")).first()[0]
 
     def _read(self, version: int, name: str, schema: str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(self._path(f"v{version:08d}", f"{name}.parquet"))
@@ -111,8 +119,8 @@ class StreamTracker:
         return self.spark.createDataFrame([], schema)
 
     def _load(self, before: int) -> dict:
-        done = [b for b in self.committed() if b < before]
-        if not done:
+        v = self.last_committed(before)
+        if v is None:
             if self._stored_max_task is None:
                 self._stored_max_task = max_id(self.tasks)
             return {
@@ -124,7 +132,6 @@ class StreamTracker:
                 "created": self._empty(TASK_SCHEMA),
                 "totals": self._empty(TOTALS_SCHEMA),
             }
-        v = done[-1]
         meta = self._read(v, "meta", META_SCHEMA).first()
         return {
             "max_seq": meta.max_seq,
@@ -234,21 +241,22 @@ class StreamTracker:
 
     def finish(self) -> None:
         """Release every pending command: the input has ended."""
-        done = self.committed()
-        nxt = (done[-1] + 1) if done else 0
+        last = self.last_committed()
+        nxt = 0 if last is None else last + 1
         self.process(self.spark.createDataFrame([], COMMANDS.struct), nxt, final=True)
 
     # Results ---------------------------------------------------------------
 
     def _latest(self) -> int:
-        done = self.committed()
-        if not done:
+        last = self.last_committed()
+        if last is None:
             raise RuntimeError("no batch has been committed yet")
-        return done[-1]
+        return last
 
     def _valid_batches(self, df: DataFrame) -> DataFrame:
-        done = self.committed()
-        return df.where(F.col("batch").isin(done))
+        """Output of committed batches only (a batch that died before its commit is ignored)."""
+        commits = self._commits().select(F.col("batch_id").alias("batch")).distinct()
+        return df.join(commits, "batch", "left_semi")
 
     def entries(self) -> DataFrame:
         """One row per opened entry, in its latest state (``stop`` NULL while running)."""
