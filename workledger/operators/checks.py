@@ -13,6 +13,7 @@ gives no rows.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import Column as SparkColumn
@@ -24,6 +25,8 @@ from workledger.session import checkpoint_root, materialize
 
 Db = dict[str, DataFrame]
 
+PARALLEL_WRITES = 4
+
 def _violation(table: str, column: str | SparkColumn, rule: str, row_id: SparkColumn, value: SparkColumn):
     col_name = F.lit(column) if isinstance(column, str) else column
     return [
@@ -204,15 +207,22 @@ def validate_and_quarantine(spark: SparkSession, db: Db, target: str) -> DataFra
     target = target.rstrip("/")
     checkpoint_root(spark)
     bad = materialize(quarantined_ids(all_violations(db)), "violations")
-    summaries = []
-    for name, _spec, df in _checked_tables(db):
+    tables = _checked_tables(db)
+
+    def split_and_write(item):
+        name, _spec, df = item
         clean, quarantined = split_table(df, name, bad)
         clean.write.mode("overwrite").parquet(f"{target}/clean/{name}.parquet")
         quarantined.write.mode("overwrite").parquet(f"{target}/quarantine/{name}.parquet")
-        summaries.append(
-            spark.read.parquet(f"{target}/quarantine/{name}.parquet")
-            .groupBy(F.col("id").alias("row_id"), "rules")
-            .agg(F.count(F.lit(1)).alias("rows"))
-            .select(F.lit(name).alias("table_name"), "row_id", "rules", "rows")
-        )
+
+    # The tables are independent jobs; a few run at once to keep executors busy.
+    with ThreadPoolExecutor(max_workers=PARALLEL_WRITES) as pool:
+        list(pool.map(split_and_write, tables))
+    summaries = [
+        spark.read.parquet(f"{target}/quarantine/{name}.parquet")
+        .groupBy(F.col("id").alias("row_id"), "rules")
+        .agg(F.count(F.lit(1)).alias("rows"))
+        .select(F.lit(name).alias("table_name"), "row_id", "rules", "rows")
+        for name, _spec, _df in tables
+    ]
     return reduce(DataFrame.unionByName, summaries)
