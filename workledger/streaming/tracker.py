@@ -49,6 +49,7 @@ TOTALS_SCHEMA = "worker_id long, date date, total long, entries long"
 DROPPED_SCHEMA = "seq long, reason string"
 META_SCHEMA = "max_seq long, max_ts timestamp_ntz, max_task_id long"
 LATE = "late"
+TIMELINE = ("worker_id",)
 
 
 def with_max_before(df: DataFrame, order: str, value: str, out: str, buckets: int | None = None) -> DataFrame:
@@ -73,7 +74,11 @@ def with_max_before(df: DataFrame, order: str, value: str, out: str, buckets: in
 
 
 class StreamTracker:
-    """``foreachBatch`` handler that turns a command stream into work entries per worker."""
+    """``foreachBatch`` handler that turns a command stream into work entries per worker.
+
+    Each ``worker_id`` is one timeline; name resolution and task creation
+    are shared by all workers.
+    """
 
     def __init__(
         self,
@@ -81,13 +86,12 @@ class StreamTracker:
         tasks: DataFrame,
         state: str,
         delay: dt.timedelta = dt.timedelta(hours=1),
-        by: tuple[str, ...] = ("worker_id",),
     ):
         self.spark = spark
         self.tasks = tasks.select(*TASK_COLUMNS)
         self.state = state.rstrip("/")
         self.delay = delay
-        self.by = by
+        self.by = TIMELINE
         self._stored_max_task = None
 
     # State -----------------------------------------------------------------
