@@ -196,20 +196,26 @@ def open_entries(db: Db) -> DataFrame:
     return new_entries(starts.withColumn("_next_ts", F.lit(None).cast("timestamp_ntz")), max_id(db["day_entries"]))
 
 
-def replay_commands(db: Db, by: tuple[str, ...] = (), buckets: int | None = None) -> dict[str, DataFrame]:
+def replay_commands(
+    db: Db, by: tuple[str, ...] = (), buckets: int | None = None, base_entry_id: int | None = None
+) -> dict[str, DataFrame]:
     """Apply the command log to stored tasks and entries.
 
-    Returns ``tasks`` (stored plus created), ``day_entries`` (stored rows
+    Returns ``tasks`` (stored plus created), ``created`` (the created tasks
+    alone), ``day_entries`` (stored rows
     with their new stops, plus the new entries) and ``rejected`` (commands
-    not applied, with the reason).
+    not applied, with the reason).  New entry ids start above
+    ``base_entry_id`` (default: the greatest id in ``day_entries``).
     """
     resolved, created = _resolved_commands(db)
     applied = resolved.where(F.col("outcome") != T.REJECTED)
     keep = list(dict.fromkeys(["seq", "ts", "action", "task_id", "worker_id", *by]))
-    entries = apply_timeline(applied.select(*keep), by, max_id(db["day_entries"]), buckets)
+    base = max_id(db["day_entries"]) if base_entry_id is None else base_entry_id
+    entries = apply_timeline(applied.select(*keep), by, base, buckets)
     stored = close_open_entries(db["day_entries"], first_command_per_timeline(applied, by), by)
     return {
         "tasks": db["tasks"].unionByName(created),
+        "created": created,
         "day_entries": _entry_columns(stored).unionByName(entries),
         "rejected": rejected_commands(db, resolved),
     }

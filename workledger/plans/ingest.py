@@ -1,12 +1,19 @@
 """The tracking jobs: applying the command log to the stored tables.
 
-State lives in a folder of versions.  A run reads the newest committed
-version (or the source tables the first time), applies the commands it has
-not applied before, writes a new version folder and only then appends a
-row to ``runs.parquet``, which is the commit.  A run that dies before the
-commit leaves a folder nobody reads; the next run writes it again.  Every
-version folder holds ``tasks``, ``day_entries``, ``applied`` (the ``seq``
-of every command already handled, applied or not) and ``rejected``.
+State lives in one folder.  A run reads the newest committed state (or the
+source tables the first time), applies the commands it has not applied
+before, writes what it produced and only then appends a row to
+``runs.parquet``, which is the commit.  Readers only look at committed
+versions, so a run that dies before its commit is never seen, and its
+retry overwrites what it left.
+
+The continuous ingest keeps work entries append-only.  A closed entry never
+changes again (commands only close open entries), so each run appends the
+entries it closed or created closed to ``closed/version=k``; only the
+running entries (one per worker, plus forgotten ones) are rewritten, in
+``v{k}/open``.  Created tasks, the handled ``seq`` values and the rejected
+commands are appended the same way.  The cost of a run therefore grows
+with the commands it applies, not with the size of the history.
 """
 
 from __future__ import annotations
@@ -19,8 +26,10 @@ from pyspark.sql import functions as F
 
 from workledger.operators import tasks as T
 from workledger.operators import tracking
+from workledger.operators.ids import max_id
+from workledger.schema import ALL_TABLES
 from workledger.sources.sinks import read_written, write_table
-from workledger.sources.tables import load_tables
+from workledger.sources.tables import apply_defaults, load_tables
 
 RUNS = "runs.parquet"
 BY_WORKER = ("worker_id",)
@@ -67,38 +76,79 @@ def _write_version(result: dict[str, DataFrame], state: str, version: int) -> No
         write_table(df, folder, name, mode="overwrite")
 
 
+def _append(df: DataFrame, state: str, part: str, version: int, by_date: bool = False) -> None:
+    writer = df.write.mode("overwrite")
+    if by_date:
+        writer = writer.partitionBy("date")
+    writer.parquet(f"{state}/{part}/version={version}")
+
+
+def _running(spark: SparkSession, state: str, version: int) -> DataFrame:
+    path = f"{_version_dir(state, version)}/open_entries.parquet"
+    return apply_defaults(spark.read.schema(ALL_TABLES["day_entries"].struct).parquet(path), "day_entries")
+
+
+def _appended(spark: SparkSession, state: str, part: str, table: str | None, schema: str | None, upto: int) -> DataFrame:
+    """Rows appended to ``part`` by the committed versions up to ``upto``."""
+    if table is not None:
+        spec = ALL_TABLES[table]
+        schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in spec.struct.fields)
+    rows = spark.read.schema(f"{schema}, version int").parquet(f"{state}/{part}")
+    rows = rows.where(F.col("version") <= upto).drop("version")
+    return apply_defaults(rows, table) if table is not None else rows
+
+
+META = "max_entry_id long"
+
+
 def ingest_command_log(spark: SparkSession, source: str, log: DataFrame, state: str) -> DataFrame:
-    """Apply ``log`` per worker to the newest tables in ``state`` and write a new version.
+    """Apply ``log`` per worker to the newest tables in ``state`` and commit a new version.
 
     Repeated deliveries are dropped, commands already handled by an earlier
     run are skipped (so a rerun over the same log changes nothing),
-    rejected commands are written with their reason, created tasks are
+    rejected commands are kept with their reason, created tasks are
     appended, and ``day_entries`` is upserted by id: one row per id, with
     stops set and new entries added.  Returns ``day_entries`` as written.
     """
     version = _latest(spark, state)
+    nxt = version + 1
     if version == 0:
-        tables = load_tables(spark, source, ["tasks", "day_entries"])
-        applied_before = spark.createDataFrame([], "seq long")
+        stored = load_tables(spark, source, ["tasks", "day_entries"])
+        entries = stored["day_entries"].dropDuplicates(["id"])
+        # The first run takes over the stored history once, as version 0.
+        _append(stored["tasks"], state, "tasks", 0)
+        _append(entries.where(F.col("stop").isNotNull()), state, "closed", 0, by_date=True)
+        tasks = _appended(spark, state, "tasks", "tasks", None, 0)
+        running = entries.where(F.col("stop").isNull())
+        base_entry = max_id(entries)
+        handled = spark.createDataFrame([], "seq long")
     else:
-        tables = _read_version(spark, state, version)
-        applied_before = spark.read.parquet(f"{_version_dir(state, version)}/applied.parquet")
-    fresh = T.distinct_commands(log).join(applied_before, "seq", "left_anti")
-    entries = tables["day_entries"].dropDuplicates(["id"])
-    out = tracking.replay_commands({"tasks": tables["tasks"], "day_entries": entries, "commands": fresh}, by=BY_WORKER)
-    nxt = version + 1
-    _write_version(
-        {
-            "tasks": out["tasks"],
-            "day_entries": out["day_entries"],
-            "applied": applied_before.unionByName(fresh.select("seq")),
-            "rejected": out["rejected"],
-        },
-        state,
-        nxt,
+        tasks = _appended(spark, state, "tasks", "tasks", None, version)
+        running = _running(spark, state, version)
+        base_entry = spark.read.schema(META).parquet(f"{_version_dir(state, version)}/meta.parquet").first()[0]
+        handled = _appended(spark, state, "applied", None, "seq long", version)
+    fresh = T.distinct_commands(log).join(handled, "seq", "left_anti")
+    out = tracking.replay_commands(
+        {"tasks": tasks, "day_entries": running, "commands": fresh}, by=BY_WORKER, base_entry_id=base_entry
     )
+    result = out["day_entries"]
+    created = out["created"]
+    _append(result.where(F.col("stop").isNotNull()), state, "closed", nxt, by_date=True)
+    _append(created, state, "tasks", nxt)
+    _append(fresh.select("seq"), state, "applied", nxt)
+    _append(out["rejected"], state, "rejected", nxt)
+    folder = _version_dir(state, nxt)
+    result.where(F.col("stop").isNull()).write.mode("overwrite").parquet(f"{folder}/open_entries.parquet")
+    top = max(base_entry, max_id(result))
+    spark.createDataFrame([(top,)], META).write.mode("overwrite").parquet(f"{folder}/meta.parquet")
     _commit(spark, state, nxt, "ingest")
-    return read_written(spark, _version_dir(state, nxt), "day_entries")
+    return entries_at(spark, state, nxt)
+
+
+def entries_at(spark: SparkSession, state: str, version: int) -> DataFrame:
+    """``day_entries`` as of a committed ingest version: closed history plus running entries."""
+    closed = _appended(spark, state, "closed", "day_entries", None, version)
+    return closed.unionByName(_running(spark, state, version))
 
 
 def replay_month_by_month(spark: SparkSession, source: str, log: DataFrame, state: str) -> DataFrame:
