@@ -77,10 +77,13 @@ def _write_version(result: dict[str, DataFrame], state: str, version: int) -> No
 
 
 def _append(df: DataFrame, state: str, part: str, version: int, by_date: bool = False) -> None:
-    writer = df.write.mode("overwrite")
     if by_date:
-        writer = writer.partitionBy("date")
-    writer.parquet(f"{state}/{part}/version={version}")
+        # Contiguous dates per task: few, large files per date folder.
+        partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        laid_out = df.repartitionByRange(partitions, F.col("date"), F.col("id")).sortWithinPartitions("date")
+        laid_out.write.mode("overwrite").partitionBy("date").parquet(f"{state}/{part}/version={version}")
+    else:
+        df.write.mode("overwrite").parquet(f"{state}/{part}/version={version}")
 
 
 def _running(spark: SparkSession, state: str, version: int) -> DataFrame:
