@@ -35,94 +35,116 @@ def _load(spark: SparkSession, source: str, names) -> dict[str, DataFrame]:
 
 
 def day_time_reports(spark: SparkSession, source: str) -> DataFrame:
+    """Seconds worked per date and task, with project and client; latest date first."""
     return time_reports.day_time_reports(_load(spark, source, TIME_TABLES))
 
 
 def day_time_reports_wrapped(spark: SparkSession, source: str) -> DataFrame:
+    """As day_time_reports, with intervals across midnight counted modulo one day."""
     return time_reports.day_time_reports(_load(spark, source, TIME_TABLES), wrap_midnight=True)
 
 
 def day_overview(spark: SparkSession, source: str) -> DataFrame:
+    """Seconds worked per date over closed entries with a full chain; latest first."""
     return time_reports.day_overview(_load(spark, source, TIME_TABLES))
 
 
 def recent_days(spark: SparkSession, source: str, n: int = 7) -> DataFrame:
+    """The n latest dates of the day overview (a NULL date counts as the latest)."""
     return time_reports.recent_days(_load(spark, source, TIME_TABLES), n)
 
 
 def today(spark: SparkSession, source: str, as_of=None) -> DataFrame:
+    """The day report of the reporting day."""
     db = _load(spark, source, TIME_TABLES)
     return time_reports.today(db, reporting_day(db, as_of))
 
 
 def today_stuff(spark: SparkSession, source: str, as_of=None) -> DataFrame:
+    """Every stored entry of the reporting day, running and task-less ones included."""
     db = _load(spark, source, ("day_entries",))
     return time_reports.today_stuff(db, reporting_day(db, as_of))
 
 
 def recent_tasks(spark: SparkSession, source: str, n: int = 3) -> DataFrame:
+    """The n tasks with the highest ids."""
     return time_reports.recent_tasks(_load(spark, source, ("tasks",)), n)
 
 
 def current_task(spark: SparkSession, source: str) -> DataFrame:
+    """The newest running entry whose task, project and client exist, with their names."""
     return time_reports.current_task(_load(spark, source, TIME_TABLES))
 
 
 def current_task_by_worker(spark: SparkSession, source: str) -> DataFrame:
+    """current_task once per worker."""
     return time_reports.current_task(_load(spark, source, TIME_TABLES), by=("worker_id",))
 
 
 def current_task_names(spark: SparkSession, source: str) -> DataFrame:
+    """Task and project name of the current task."""
     return time_reports.current_task_names(_load(spark, source, TIME_TABLES))
 
 
 def current_task_names_by_worker(spark: SparkSession, source: str) -> DataFrame:
+    """Task and project name of each worker's current task."""
     return time_reports.current_task_names(_load(spark, source, TIME_TABLES), by=("worker_id",))
 
 
 def month_time_reports(spark: SparkSession, source: str) -> DataFrame:
+    """Seconds per calendar month and project; year ascending, month descending."""
     return time_reports.month_time_reports(_load(spark, source, TIME_TABLES))
 
 
 def month_overview(spark: SparkSession, source: str) -> DataFrame:
+    """Seconds per calendar month."""
     return time_reports.month_overview(_load(spark, source, TIME_TABLES))
 
 
 def this_month(spark: SparkSession, source: str, as_of=None) -> DataFrame:
+    """The month report of the reporting month, all of its days included."""
     db = _load(spark, source, TIME_TABLES)
     return time_reports.this_month(db, reporting_day(db, as_of))
 
 
 def year_time_reports(spark: SparkSession, source: str) -> DataFrame:
+    """Seconds per calendar year and project; latest year first."""
     return time_reports.year_time_reports(_load(spark, source, TIME_TABLES))
 
 
 def year_overview(spark: SparkSession, source: str) -> DataFrame:
+    """Seconds per calendar year."""
     return time_reports.year_overview(_load(spark, source, TIME_TABLES))
 
 
 def this_year(spark: SparkSession, source: str, as_of=None) -> DataFrame:
+    """The year report of the reporting year."""
     db = _load(spark, source, TIME_TABLES)
     return time_reports.this_year(db, reporting_day(db, as_of))
 
 
 def task_overview(spark: SparkSession, source: str) -> DataFrame:
+    """All-time seconds per task row group, with link, project and client."""
     return time_reports.task_overview(_load(spark, source, TIME_TABLES))
 
 
 def task_overview_wrapped(spark: SparkSession, source: str) -> DataFrame:
+    """As task_overview, with intervals across midnight counted modulo one day."""
     return time_reports.task_overview(_load(spark, source, TIME_TABLES), wrap_midnight=True)
 
 
 def project_overview(spark: SparkSession, source: str) -> DataFrame:
+    """All-time seconds per project, with its client."""
     return time_reports.project_overview(_load(spark, source, TIME_TABLES))
 
 
 def client_overview(spark: SparkSession, source: str) -> DataFrame:
+    """All-time seconds per client and project, the project hidden."""
     return time_reports.client_overview(_load(spark, source, TIME_TABLES))
 
 
 def client_overview_per_client(spark: SparkSession, source: str) -> DataFrame:
+    """All-time seconds per client, one row per client."""
     return time_reports.client_overview(_load(spark, source, TIME_TABLES), per_client=True)
 
 
@@ -134,18 +156,22 @@ def time_report_totals(spark: SparkSession, source: str) -> DataFrame:
 
 
 def incoming_invoices(spark: SparkSession, source: str) -> DataFrame:
+    """Invoices received by an own party, with supplier name and currency."""
     return money.incoming_invoices(_load(spark, source, INVOICE_TABLES))
 
 
 def outgoing_invoices(spark: SparkSession, source: str) -> DataFrame:
+    """Invoices issued by an own party, with client name and amounts in CZK."""
     return money.outgoing_invoices(_load(spark, source, INVOICE_TABLES))
 
 
 def incoming_payments(spark: SparkSession, source: str) -> DataFrame:
+    """Payments received by an own party, with payer name and allocated CZK."""
     return money.incoming_payments(_load(spark, source, PAYMENT_TABLES))
 
 
 def outgoing_payments(spark: SparkSession, source: str) -> DataFrame:
+    """Payments sent by an own party, with payee name and allocated CZK."""
     return money.outgoing_payments(_load(spark, source, PAYMENT_TABLES))
 
 
@@ -157,22 +183,27 @@ def _core(spark: SparkSession, source: str) -> dict[str, DataFrame]:
 
 
 def check_not_null(spark: SparkSession, source: str) -> DataFrame:
+    """NULLs in required columns and ids."""
     return checks.check_not_null(_core(spark, source))
 
 
 def check_unique(spark: SparkSession, source: str) -> DataFrame:
+    """Rows whose id (or task type name) is stored more than once."""
     return checks.check_unique(_core(spark, source))
 
 
 def check_foreign_keys(spark: SparkSession, source: str) -> DataFrame:
+    """References without a parent row."""
     return checks.check_foreign_keys(_core(spark, source))
 
 
 def check_enums(spark: SparkSession, source: str) -> DataFrame:
+    """Enumerated values outside their allowed set."""
     return checks.check_enums(_core(spark, source))
 
 
 def check_lengths(spark: SparkSession, source: str) -> DataFrame:
+    """Strings over their declared length, trailing spaces aside."""
     return checks.check_lengths(_core(spark, source))
 
 
@@ -191,52 +222,64 @@ BY_WORKER = ("worker_id",)
 
 
 def search_tasks(spark: SparkSession, source: str, term: str = "Review") -> DataFrame:
+    """Tasks with a project whose name contains the term (A-Z of the term lower-cased)."""
     return tasks.search_tasks(_load(spark, source, ("tasks", "projects")), term)
 
 
 def search_tasks_ignore_case(spark: SparkSession, source: str, term: str = "Review") -> DataFrame:
+    """Tasks with a project whose name contains the term in any case."""
     return tasks.search_tasks(_load(spark, source, ("tasks", "projects")), term, ignore_case=True)
 
 
 def resolve_task_ids(spark: SparkSession, source: str) -> DataFrame:
+    """Each named command looked up among the stored tasks, ignoring case."""
     return tasks.resolve_task_ids(_load(spark, source, ("commands", "tasks")))
 
 
 def create_tasks(spark: SparkSession, source: str) -> DataFrame:
+    """A bare task for every accepted named start whose name matches no stored task."""
     return tasks.create_tasks(_load(spark, source, ("commands", "tasks")))
 
 
 def find_or_create_tasks(spark: SparkSession, source: str) -> DataFrame:
+    """The outcome of every accepted named start: found, created or rejected."""
     _, resolved, _ = tasks.find_or_create_tasks(_load(spark, source, ("commands", "tasks")))
     return resolved
 
 
 def replay_created_tasks(spark: SparkSession, source: str) -> DataFrame:
+    """The tasks replaying the log creates, one per new name."""
     _, _, created = tasks.find_or_create_tasks(_load(spark, source, ("commands", "tasks")))
     return created
 
 
 def open_entries(spark: SparkSession, source: str) -> DataFrame:
+    """New running entries for the accepted starts."""
     return tracking.open_entries(_load(spark, source, TRACKING_TABLES))
 
 
 def stop_entries(spark: SparkSession, source: str) -> DataFrame:
+    """Stored entries with every running one closed at the first stop command."""
     return tracking.stop_entries(_load(spark, source, ("commands", "day_entries")))
 
 
 def stop_entries_by_worker(spark: SparkSession, source: str) -> DataFrame:
+    """As stop_entries, per worker."""
     return tracking.stop_entries(_load(spark, source, ("commands", "day_entries")), by=BY_WORKER)
 
 
 def replay_commands(spark: SparkSession, source: str) -> DataFrame:
+    """Stored entries after applying the command log as one timeline, plus new entries."""
     return tracking.replay_commands(_load(spark, source, TRACKING_TABLES))["day_entries"]
 
 
 def replay_commands_by_worker(spark: SparkSession, source: str) -> DataFrame:
+    """As replay_commands, with one timeline per worker."""
     return tracking.replay_commands(_load(spark, source, TRACKING_TABLES), by=BY_WORKER)["day_entries"]
 
 
 def replay_rejected_commands(spark: SparkSession, source: str) -> DataFrame:
+    """Commands the replay does not apply, with the reason."""
     return tracking.rejected_commands(_load(spark, source, ("commands", "tasks")))
 
 
