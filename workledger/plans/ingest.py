@@ -28,7 +28,6 @@ from workledger.operators import tasks as T
 from workledger.operators import tracking
 from workledger.operators.ids import max_id
 from workledger.schema import ALL_TABLES
-from workledger.sources.sinks import read_written, write_table
 from workledger.sources.tables import apply_defaults, load_tables
 
 RUNS = "runs.parquet"
@@ -65,17 +64,6 @@ def _version_dir(state: str, version: int) -> str:
     return f"{state}/v{version:05d}"
 
 
-def _read_version(spark: SparkSession, state: str, version: int) -> dict[str, DataFrame]:
-    folder = _version_dir(state, version)
-    return {name: read_written(spark, folder, name) for name in ("tasks", "day_entries")}
-
-
-def _write_version(result: dict[str, DataFrame], state: str, version: int) -> None:
-    folder = _version_dir(state, version)
-    for name, df in result.items():
-        write_table(df, folder, name, mode="overwrite")
-
-
 def _append(df: DataFrame, state: str, part: str, version: int, by_date: bool = False) -> None:
     if by_date:
         # Contiguous dates per task: few, large files per date folder.
@@ -104,20 +92,26 @@ def _appended(spark: SparkSession, state: str, part: str, table: str | None, sch
 META = "max_entry_id long"
 
 
-def ingest_command_log(spark: SparkSession, source: str, log: DataFrame, state: str) -> DataFrame:
-    """Apply ``log`` per worker to the newest tables in ``state`` and commit a new version.
-
-    Repeated deliveries are dropped, commands already handled by an earlier
-    run are skipped (so a rerun over the same log changes nothing),
-    rejected commands are kept with their reason, created tasks are
-    appended, and ``day_entries`` is upserted by id: one row per id, with
-    stops set and new entries added.  Returns ``day_entries`` as written.
+def _apply_run(
+    spark: SparkSession,
+    source: str,
+    state: str,
+    commands: DataFrame,
+    label: str,
+    one_row_per_id: bool,
+    skip_handled: bool,
+) -> int:
+    """Apply ``commands`` per worker on top of the newest committed version; commit the next one.
+
+    ``one_row_per_id`` keeps one stored row per id when the history is
+    taken over; ``skip_handled`` skips commands a committed run already
+    handled, which makes a rerun over the same log change nothing.
     """
     version = _latest(spark, state)
     nxt = version + 1
     if version == 0:
         stored = load_tables(spark, source, ["tasks", "day_entries"])
-        entries = stored["day_entries"].dropDuplicates(["id"])
+        entries = stored["day_entries"].dropDuplicates(["id"]) if one_row_per_id else stored["day_entries"]
         # The first run takes over the stored history once, as version 0.
         _append(stored["tasks"], state, "tasks", 0)
         _append(entries.where(F.col("stop").isNotNull()), state, "closed", 0, by_date=True)
@@ -129,23 +123,39 @@ def ingest_command_log(spark: SparkSession, source: str, log: DataFrame, state:
         tasks = _appended(spark, state, "tasks", "tasks", None, version)
         running = _running(spark, state, version)
         base_entry = spark.read.schema(META).parquet(f"{_version_dir(state, version)}/meta.parquet").first()[0]
-        handled = _appended(spark, state, "applied", None, "seq long", version)
-    fresh = T.distinct_commands(log).join(handled, "seq", "left_anti")
+        handled = (
+            _appended(spark, state, "applied", None, "seq long", version)
+            if skip_handled
+            else spark.createDataFrame([], "seq long")
+        )
+    fresh = T.distinct_commands(commands).join(handled, "seq", "left_anti")
     out = tracking.replay_commands(
         {"tasks": tasks, "day_entries": running, "commands": fresh}, by=BY_WORKER, base_entry_id=base_entry
     )
     result = out["day_entries"]
-    created = out["created"]
     _append(result.where(F.col("stop").isNotNull()), state, "closed", nxt, by_date=True)
-    _append(created, state, "tasks", nxt)
+    _append(out["created"], state, "tasks", nxt)
     _append(fresh.select("seq"), state, "applied", nxt)
     _append(out["rejected"], state, "rejected", nxt)
     folder = _version_dir(state, nxt)
     result.where(F.col("stop").isNull()).write.mode("overwrite").parquet(f"{folder}/open_entries.parquet")
     top = max(base_entry, max_id(result))
     spark.createDataFrame([(top,)], META).write.mode("overwrite").parquet(f"{folder}/meta.parquet")
-    _commit(spark, state, nxt, "ingest")
-    return entries_at(spark, state, nxt)
+    _commit(spark, state, nxt, label)
+    return nxt
+
+
+def ingest_command_log(spark: SparkSession, source: str, log: DataFrame, state: str) -> DataFrame:
+    """Apply ``log`` per worker to the newest tables in ``state`` and commit a new version.
+
+    Repeated deliveries are dropped, commands already handled by an earlier
+    run are skipped (so a rerun over the same log changes nothing),
+    rejected commands are kept with their reason, created tasks are
+    appended, and ``day_entries`` is upserted by id: one row per id, with
+    stops set and new entries added.  Returns ``day_entries`` as written.
+    """
+    version = _apply_run(spark, source, state, log, "ingest", one_row_per_id=True, skip_handled=True)
+    return entries_at(spark, state, version)
 
 
 def entries_at(spark: SparkSession, state: str, version: int) -> DataFrame:
@@ -157,11 +167,11 @@ def entries_at(spark: SparkSession, state: str, version: int) -> DataFrame:
 def replay_month_by_month(spark: SparkSession, source: str, log: DataFrame, state: str) -> DataFrame:
     """Apply ``log`` one calendar month of ``ts`` at a time, each run continuing from the last.
 
-    Every run writes ``tasks`` and ``day_entries`` and commits; a restart
-    skips the months already committed and continues from the newest
-    version.  Commands without a time belong to no month and are never
-    applied.  Returns ``day_entries`` after the last run (repeated stored
-    rows kept).
+    Every run appends what it closed and created and commits under the
+    month's label; a restart skips the months already committed and
+    continues from the newest version.  Commands without a time belong to
+    no month and are never applied.  Returns ``day_entries`` after the last
+    run, repeated stored rows kept.
     """
     month_of = F.trunc(F.to_date("ts"), "month").alias("month")
     months = sorted(r.month for r in log.where(F.col("ts").isNotNull()).select(month_of).distinct().collect())
@@ -170,17 +180,10 @@ def replay_month_by_month(spark: SparkSession, source: str, log: DataFrame, stat
         label = month.isoformat()
         if _done(spark, state, label):
             continue
-        if version == 0:
-            tables = load_tables(spark, source, ["tasks", "day_entries"])
-        else:
-            tables = _read_version(spark, state, version)
         first = F.lit(month).cast("timestamp_ntz")
         after = F.add_months(F.lit(month), 1).cast("timestamp_ntz")
         in_month = log.where((F.col("ts") >= first) & (F.col("ts") < after))
-        out = tracking.replay_commands({**tables, "commands": in_month}, by=BY_WORKER)
-        version += 1
-        _write_version({"tasks": out["tasks"], "day_entries": out["day_entries"]}, state, version)
-        _commit(spark, state, version, label)
+        version = _apply_run(spark, source, state, in_month, label, one_row_per_id=False, skip_handled=False)
     if version == 0:
         return load_tables(spark, source, ["day_entries"])["day_entries"]
-    return read_written(spark, _version_dir(state, version), "day_entries")
+    return entries_at(spark, state, version)
