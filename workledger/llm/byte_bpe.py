@@ -19,8 +19,8 @@ from pyspark.sql.types import BinaryType
 from workledger.llm.pretokens import split_texts
 from workledger.llm.texts import map_texts
 
-CACHED_PIECES = 400_000
-CHARACTERS_AT_ONCE = 1_000_000
+CACHED_PIECES = 200_000
+CHARACTERS_AT_ONCE = 500_000
 
 _caches: dict[str, dict[str, bytes]] = {}
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+ROWS_AT_ONCE = 500
 SPACES = " \t\n\v\f\r"
 
 Rows = Iterable[tuple]
@@ -32,9 +33,11 @@ def map_texts(docs: DataFrame, columns: str, start: Callable[[], Callable[[list[
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         work = start()
         for batch in batches:
-            made = list(zip(*work(batch.column(1).to_pylist()), strict=True)) or [()] * (len(arrow) - 1)
-            values = [pa.array(x, type=field.type) for x, field in zip(made, list(arrow)[1:], strict=True)]
-            yield pa.RecordBatch.from_arrays([batch.column(0).cast(arrow.field(0).type), *values], schema=arrow)
+            for at in range(0, len(batch), ROWS_AT_ONCE):
+                ids, texts = batch.slice(at, ROWS_AT_ONCE).columns
+                made = zip(*work(texts.to_pylist()), strict=True)
+                values = [pa.array(x, type=field.type) for x, field in zip(made, list(arrow)[1:], strict=True)]
+                yield pa.RecordBatch.from_arrays([ids.cast(arrow.field(0).type), *values], schema=arrow)
 
     return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).mapInArrow(run, schema)
 
