@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from workledger.llm import byte_bpe, pivot_search, secret_scans, simhash, source_mixing, text_classifier
+from workledger.llm import byte_bpe, byte_dedup, pivot_search, secret_scans, simhash, source_mixing, substring_dedup, text_classifier
 from workledger.llm import quality_rules as rules
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
@@ -90,3 +90,15 @@ def labelled_languages(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The language of the documents that people have labelled as good text."""
     good = labels.where("quality = 1").select("doc_id")
     return docs.select("doc_id", F.col("lang").alias("label")).join(good, "doc_id", "left_semi")
+
+
+def passages_removed(spark: SparkSession, source: str) -> DataFrame:
+    """What is left of every document without passages of 20 words that came up before."""
+    found = substring_dedup.remove_repeated_passages(table(spark, source, "documents"))
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def bytes_removed(spark: SparkSession, source: str) -> DataFrame:
+    """What is left of every document without strings of 50 bytes that an earlier one has."""
+    found = byte_dedup.remove_repeated_bytes(table(spark, source, "documents"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
