@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from workledger.llm import byte_bpe, byte_dedup, pivot_search, secret_scans, simhash, source_mixing, substring_dedup, text_classifier
+from workledger.llm import byte_bpe, byte_dedup, personal_data, pivot_search, secret_scans, simhash, source_mixing, substring_dedup, text_classifier
 from workledger.llm import quality_rules as rules
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
@@ -102,3 +102,9 @@ def bytes_removed(spark: SparkSession, source: str) -> DataFrame:
     """What is left of every document without strings of 50 bytes that an earlier one has."""
     found = byte_dedup.remove_repeated_bytes(table(spark, source, "documents"))
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def personal_data_spans(spark: SparkSession, source: str) -> DataFrame:
+    """Addresses, card and telephone numbers in every document, and words that disclose them."""
+    found = personal_data.mark_personal_data(table(spark, source, "documents"))
+    return with_span_digest(found, list(personal_data.PATTERNS))
