@@ -60,29 +60,27 @@ def runs(numbers: np.ndarray, ends: np.ndarray, window: int, gram: int) -> dict[
         return {name: np.zeros(0, np.int64) for name in ("text", "start", "size", "key", "body", "left", "right")}
     side = -(-(window - gram) // 2)
     grams, whole, flank = window_hashes(numbers, (gram, window, side))
-    # The lowest six bits tell where in a window the gram with the least hash lies.
-    places = np.arange(len(grams), dtype=np.uint64) & np.uint64(63)
-    least = _sliding_minimum(grams & ~np.uint64(63) | places, window - gram + 1)
+    # The lower half tells where the gram lies, so of equal grams in a window the leftmost gives the key.
+    places = np.arange(len(grams), dtype=np.uint64)
+    least = _sliding_minimum(grams >> np.uint64(32) << np.uint64(32) | places, window - gram + 1)
     starts = ends - np.diff(ends, prepend=0)
     text = np.repeat(np.arange(len(ends)), ends - starts)[: len(least)]
     at = np.arange(len(least))
     inside = at + window <= ends[text]
     fresh = np.append(True, (least[1:] != least[:-1]) | (text[1:] != text[:-1]))
-    first = np.maximum.accumulate(np.where(fresh, at, 0))
-    fresh |= (at - first) % window == 0
     begin = np.flatnonzero(fresh & inside)
     stop = np.append(np.flatnonzero(fresh), len(least))
     stop = np.minimum(stop[np.searchsorted(stop, begin, side="right")], ends[text[begin]] - window + 1)
     size = stop - begin
     body = _mixed(whole[begin] + whole[stop - 1] * np.uint64(3) + size.astype(np.uint64) * np.uint64(_FACTOR))
-    gram_at = begin + (least[begin].astype(np.int64) - begin) % 64
+    gram_at = (least[begin] & np.uint64(0xFFFFFFFF)).astype(np.int64)
     # Beyond the ends of a text a flank is whatever comes next; no window of the text has it in whole.
     short = lambda places: (flank[np.clip(places, 0, len(flank) - 1)] >> np.uint64(48)).astype(np.int64)
     return {
         "text": text[begin],
         "start": begin - starts[text[begin]],
         "size": size,
-        "key": (least[begin] & ~np.uint64(63)).view(np.int64),
+        "key": grams[gram_at].view(np.int64),
         "body": (body >> np.uint64(32)).astype(np.uint32).view(np.int32).astype(np.int64),
         "left": short(gram_at - side),
         "right": short(gram_at + gram),

@@ -22,7 +22,10 @@ from workledger.llm.recurring import runs, window_hashes
 from workledger.llm.texts import ROWS_AT_ONCE, map_texts
 from workledger.session import materialize
 
-RUNS = "start int, size int, key long, body int, flanks int"
+# Narrow rows, as there is one for every few units of text: ``content`` is the body and both flanks, ``place``
+# the start of a run and its size, plus SURE if it surely repeats.
+RUNS = "key long, content long, place long"
+SURE = 1 << 15
 
 
 @dataclass(frozen=True)
@@ -49,51 +52,63 @@ def _map_rows(rows: DataFrame, columns: str, work: Callable[[pa.RecordBatch], di
     return rows.mapInArrow(run, schema)
 
 
+def _later(doc: np.ndarray, start: np.ndarray, *same: np.ndarray) -> np.ndarray:
+    """Rows that equal one of another document with a smaller id in ``same``."""
+    order = np.lexsort((start, doc, *same))
+    new = np.zeros(len(order), bool)
+    new[:1] = True
+    for column in same:
+        new[1:] |= column[order][1:] != column[order][:-1]
+    first = order[np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))]
+    return order[doc[order] != doc[first]]
+
+
 def _runs(docs: DataFrame, units: Units) -> DataFrame:
     """The runs of all texts.
 
     Of equal runs in one batch only those of the first document have need of the
-    others.  The rest surely repeat: they get a negative size and a key of
-    their own, so that a passage in a third of all texts fills no partition.
+    others.  The rest surely repeat.  They are marked and get a key of their
+    own, so that a passage in a third of all texts fills no partition.
     """
 
     def work(batch: pa.RecordBatch) -> dict | None:
         ids = batch.column(0).to_numpy(zero_copy_only=False)
         numbers = [units.numbers_of(text.encode()) for text in batch.column(1).to_pylist()]
         found = runs(np.concatenate(numbers), np.cumsum([len(n) for n in numbers]), units.window, units.gram)
-        doc, start, size, key, body = ids[found["text"]], found["start"], found["size"], found["key"], found["body"]
-        order = np.lexsort((start, doc, body, key))
-        new = np.append(True, (key[order][1:] != key[order][:-1]) | (body[order][1:] != body[order][:-1]))[: len(order)]
-        first = order[np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))]
-        later = order[doc[order] != doc[first]]
-        size[later] *= -1
+        doc, start, key = ids[found["text"]], found["start"], found["key"]
+        place = start << 16 | found["size"]
+        later = _later(doc, start, found["body"], key)
+        place[later] |= SURE
         key[later] = (doc[later].astype(np.int64) << 20) ^ start[later]
-        flanks = (found["left"] << 16 | found["right"]).astype(np.uint32).view(np.int32)
-        return {"doc_id": doc, "start": start, "size": size, "key": key, "body": body, "flanks": flanks}
+        content = found["body"] << 32 | found["left"] << 16 | found["right"]
+        return {"doc_id": doc, "key": key, "content": content, "place": place}
 
-    return _map_rows(docs.where(F.length("text") >= units.window), RUNS, work)
+    return _map_rows(docs.where(F.length("text") > 0), RUNS, work)
 
 
 def _judge_runs(found: DataFrame, units: Units) -> DataFrame:
     """Runs that repeat (``open`` false) or share a key with different runs (``open`` true), as lists by document."""
     by_key = Window.partitionBy("key")
-    equal = Window.partitionBy("key", "body").orderBy("doc_id", "start")
-    shared = found.withColumn("n", F.count("*").over(by_key)).where("n > 1 or size < 0").drop("n")
-    shared = shared.withColumn("first_id", F.first("doc_id").over(equal)).withColumn("place", F.row_number().over(equal))
-    for side, part in (("left", F.shiftright("flanks", 16)), ("right", F.col("flanks").bitwiseAND(0xFFFF))):
-        alike = Window.partitionBy("key", part)
+    sure = F.col("place").bitwiseAND(SURE) > 0
+    shared = found.withColumn("n", F.count("*").over(by_key)).where((F.col("n") > 1) | sure).drop("n")
+    shared = shared.withColumn("body", F.shiftright("content", 32))
+    equal = Window.partitionBy("key", "body").orderBy("doc_id", "place")
+    shared = shared.withColumn("first_id", F.first("doc_id").over(equal)).withColumn("number", F.row_number().over(equal))
+    for side, part in (("left", F.shiftright("content", 16)), ("right", F.col("content"))):
+        alike = Window.partitionBy("key", part.bitwiseAND(0xFFFF))
         shared = shared.withColumn(side, F.min("body").over(alike) != F.max("body").over(alike))
-    repeats = F.col("place") > 1 if units.within_document else F.col("doc_id") > F.col("first_id")
-    shared = shared.withColumn("repeats", (F.col("size") < 0) | repeats)
-    return (
-        shared.where("repeats or left or right")
-        .groupBy("doc_id")
-        .agg(F.collect_list(F.struct("start", F.abs("size").alias("size"), (~F.col("repeats")).alias("open"))).alias("runs"))
-    )
+    repeats = F.col("number") > 1 if units.within_document else F.col("doc_id") > F.col("first_id")
+    shared = shared.withColumn("repeats", sure | repeats)
+    start, size = F.shiftright("place", 16).cast("int"), F.col("place").bitwiseAND(SURE - 1).cast("int")
+    run = F.struct(start.alias("start"), size.alias("size"), (~F.col("repeats")).alias("open"))
+    return shared.where("repeats or left or right").groupBy("doc_id").agg(F.collect_list(run).alias("runs"))
 
 
 def _open_windows(texts: DataFrame, judged: DataFrame, units: Units) -> DataFrame:
-    """Two hashes, document and start of each window in an open run."""
+    """A hash of each window in an open run, and its place: its start and more bits of its hash.
+
+    As with runs, windows that surely repeat are marked, by a negative place.
+    """
 
     def work(batch: pa.RecordBatch) -> dict | None:
         parts = []
@@ -105,12 +120,17 @@ def _open_windows(texts: DataFrame, judged: DataFrame, units: Units) -> DataFram
         if not parts:
             return None
         row, start, whole, other = map(np.concatenate, zip(*parts))
-        check = (other >> np.uint64(32)).astype(np.uint32).view(np.int32)
-        return {"doc_id": batch.column(0).take(pa.array(row)), "start": start, "hash": whole.view(np.int64), "check": check}
+        doc = batch.column(0).to_numpy(zero_copy_only=False)[row]
+        key, check = whole.view(np.int64), (other >> np.uint64(33)).astype(np.int64)
+        later = _later(doc, start, check, key)
+        place = check << 32 | start
+        place[later] = ~start[later]
+        key[later] = (doc[later].astype(np.int64) << 20) ^ start[later]
+        return {"doc_id": doc, "hash": key, "place": place}
 
     runs_of = F.filter("runs", lambda r: r["open"])
     with_open = judged.select("doc_id", runs_of["start"].alias("begins"), runs_of["size"].alias("sizes")).where(F.size("begins") > 0)
-    return _map_rows(texts.join(with_open, "doc_id"), "start int, hash long, check int", work)
+    return _map_rows(texts.join(with_open, "doc_id"), "hash long, place long", work)
 
 
 def find_repeats(docs: DataFrame, units: Units) -> tuple[DataFrame, DataFrame]:
@@ -123,13 +143,12 @@ def find_repeats(docs: DataFrame, units: Units) -> tuple[DataFrame, DataFrame]:
     pack = lambda: lambda texts: ((zstandard.compress(t.encode(), 3),) for t in texts)
     texts = map_texts(docs, "packed binary", pack)
     judged = materialize(_judge_runs(_runs(docs, units), units), "recurring-runs")
-    windows = materialize(_open_windows(texts, judged, units), "open-windows")
-    equal = ["hash", "check"]
-    first = windows.groupBy(equal).agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count("*").alias("n")).where("n > 1")
-    earlier = F.col("first.doc_id") < F.col("doc_id")
-    if units.within_document:
-        earlier |= (F.col("first.doc_id") == F.col("doc_id")) & (F.col("first.start") < F.col("start"))
-    single = windows.join(first, equal).where(earlier).groupBy("doc_id").agg(F.collect_list("start").alias("singles"))
+    windows = _open_windows(texts, judged, units).withColumn("check", F.shiftright("place", 32))
+    equal = Window.partitionBy("hash", "check").orderBy("doc_id", "place")
+    earlier = F.row_number().over(equal) > 1 if units.within_document else F.first("doc_id").over(equal) < F.col("doc_id")
+    windows = windows.withColumn("repeats", earlier).where("repeats or place < 0")
+    start = F.when(F.col("place") < 0, F.bitwise_not("place")).otherwise(F.col("place").bitwiseAND(0xFFFFFFFF)).cast("int")
+    single = windows.groupBy("doc_id").agg(F.collect_list(start).alias("singles"))
     sure = F.filter("runs", lambda r: ~r["open"])
     whole = judged.select("doc_id", sure["start"].alias("begins"), sure["size"].alias("sizes"))
     ranges = whole.join(single, "doc_id", "full").select(
