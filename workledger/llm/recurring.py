@@ -47,8 +47,13 @@ def _sliding_minimum(values: np.ndarray, size: int) -> np.ndarray:
     return np.minimum(values[: len(values) - rest], values[rest:]) if rest else values
 
 
+def flank_size(window: int, gram: int) -> int:
+    """How far to look on each side of a gram so that every window around it has one side in whole."""
+    return -(-(window - gram) // 2)
+
+
 def runs(numbers: np.ndarray, ends: np.ndarray, window: int, gram: int) -> dict[str, np.ndarray]:
-    """Text, start, size (in windows), key, body and flanks of each run.
+    """Text, start, size (in windows), key, body and flanks of each run, and how far from its start its gram lies.
 
     ``numbers`` has all texts in a row; ``ends`` are the places where each one
     ends.  Windows do not cross ends.  A run has no more windows than a window
@@ -57,8 +62,8 @@ def runs(numbers: np.ndarray, ends: np.ndarray, window: int, gram: int) -> dict[
     the key, far enough that a window has one of the two in whole.
     """
     if len(numbers) < window:
-        return {name: np.zeros(0, np.int64) for name in ("text", "start", "size", "key", "body", "left", "right")}
-    side = -(-(window - gram) // 2)
+        return {name: np.zeros(0, np.int64) for name in ("text", "start", "size", "gram", "key", "body", "left", "right")}
+    side = flank_size(window, gram)
     grams, whole, flank = window_hashes(numbers, (gram, window, side))
     # The lower half tells where the gram lies, so of equal grams in a window the leftmost gives the key.
     places = np.arange(len(grams), dtype=np.uint64)
@@ -80,6 +85,7 @@ def runs(numbers: np.ndarray, ends: np.ndarray, window: int, gram: int) -> dict[
         "text": text[begin],
         "start": begin - starts[text[begin]],
         "size": size,
+        "gram": gram_at - begin,
         "key": grams[gram_at].view(np.int64),
         "body": (body >> np.uint64(32)).astype(np.uint32).view(np.int32).astype(np.int64),
         "left": short(gram_at - side),

@@ -18,12 +18,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from workledger.llm.recurring import runs, window_hashes
+from workledger.llm.recurring import flank_size, runs, window_hashes
 from workledger.llm.texts import ROWS_AT_ONCE, map_texts
 from workledger.session import materialize
 
 # Narrow rows, as there is one for every few units of text: ``content`` is the body and both flanks, ``place``
-# the start of a run and its size, plus SURE if it surely repeats.
+# the start of a run, SURE if it surely repeats, and in seven bits each the way to its gram and its size.
 RUNS = "key long, content long, place long"
 SURE = 1 << 15
 
@@ -33,7 +33,7 @@ class Units:
     """What a text consists of: ``numbers_of`` hashes its parts; a window has ``window`` of them."""
 
     numbers_of: Callable[[bytes], np.ndarray]
-    window: int
+    window: int  # at most 127
     gram: int
     within_document: bool  # whether an earlier place in the same document counts
 
@@ -76,7 +76,7 @@ def _runs(docs: DataFrame, units: Units) -> DataFrame:
         numbers = [units.numbers_of(text.encode()) for text in batch.column(1).to_pylist()]
         found = runs(np.concatenate(numbers), np.cumsum([len(n) for n in numbers]), units.window, units.gram)
         doc, start, key = ids[found["text"]], found["start"], found["key"]
-        place = start << 16 | found["size"]
+        place = start << 16 | found["gram"] << 7 | found["size"]
         later = _later(doc, start, found["body"], key)
         place[later] |= SURE
         key[later] = (doc[later].astype(np.int64) << 20) ^ start[later]
@@ -99,9 +99,15 @@ def _judge_runs(found: DataFrame, units: Units) -> DataFrame:
         shared = shared.withColumn(side, F.min("body").over(alike) != F.max("body").over(alike))
     repeats = F.col("number") > 1 if units.within_document else F.col("doc_id") > F.col("first_id")
     shared = shared.withColumn("repeats", sure | repeats)
-    start, size = F.shiftright("place", 16).cast("int"), F.col("place").bitwiseAND(SURE - 1).cast("int")
-    run = F.struct(start.alias("start"), size.alias("size"), (~F.col("repeats")).alias("open"))
-    return shared.where("repeats or left or right").groupBy("doc_id").agg(F.collect_list(run).alias("runs"))
+    start, gram, size = F.shiftright("place", 16), F.shiftright("place", 7).bitwiseAND(127), F.col("place").bitwiseAND(127)
+    # A window that is equal to one of another run has a flank in whole that both share.
+    side = flank_size(units.window, units.gram)
+    skipped = F.when(F.col("repeats") | F.col("left"), 0).otherwise(F.greatest(F.lit(0), gram + units.gram + side - units.window))
+    stop = F.when(F.col("repeats") | F.col("right"), size).otherwise(F.least(size, gram - side + 1))
+    run = F.struct(
+        (start + skipped).cast("int").alias("start"), (stop - skipped).cast("int").alias("size"), (~F.col("repeats")).alias("open")
+    )
+    return shared.where("repeats or left or right").where(stop > skipped).groupBy("doc_id").agg(F.collect_list(run).alias("runs"))
 
 
 def _open_windows(texts: DataFrame, judged: DataFrame, units: Units) -> DataFrame:
