@@ -22,47 +22,42 @@ from workledger.llm import jobs, quality_rules, secret_scans, simhash, source_mi
 from workledger.session import materialize
 
 
-def _of_documents(docs: DataFrame, ids: DataFrame, how: str = "left_semi") -> DataFrame:
-    ids = ids.withColumnRenamed("doc_id", "_id")
-    return docs.join(ids, docs["doc_id"].eqNullSafe(ids["_id"]), how)
+def _of_documents(docs: DataFrame, found: DataFrame, how: str = "left_semi") -> DataFrame:
+    """Documents as one column ``doc``, so that no name clashes, joined with what was found about them."""
+    docs = docs.select(F.struct("*").alias("doc"))
+    return docs.join(found, docs["doc"]["doc_id"].eqNullSafe(found["doc_id"]), how)
 
 
 def drop_poor_documents(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
     judged = quality_rules.apply_quality_rules(docs, jobs.table(spark, source, "labels"))
-    return _of_documents(docs, judged.where("kept").select("doc_id"))
+    return _of_documents(docs, judged.where("kept").select("doc_id")).select("doc.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
     groups = simhash.near_duplicates(docs, jobs.SHINGLE_WORDS, jobs.MOST_BITS)
     first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id")
-    return _of_documents(docs, first).dropDuplicates(["doc_id"])
+    return _of_documents(docs, first).select("doc.*").dropDuplicates(["doc_id"])
 
 
 def blank_secrets(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
     found = secret_scans.scan_secrets(docs).where(F.size("spans") > 0).dropDuplicates(["doc_id"])
-    joined = _of_documents(docs, found, "left")
-    text = secret_scans.redact("text", F.coalesce("spans", F.array()))
-    return _with_text(joined, text, docs.columns)
+    text = secret_scans.redact("doc.text", F.coalesce("spans", F.array()))
+    clean = _of_documents(docs, found, "left").select("doc", text.alias("text"))
+    changed = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
+    return clean.select([changed.get(name, F.col("doc")[name]).alias(name) for name in docs.columns])
 
 
 def mix_languages(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
     labelled = jobs.labelled_languages(docs, jobs.table(spark, source, "labels"))
     mixed = source_mixing.mix_to_weights(docs, labelled, jobs.LANGUAGE_WEIGHTS, least=1.0, grow=True)
-    joined = _of_documents(docs, mixed.select("doc_id", "copies"), "inner")
-    return joined.withColumn("_copy", F.explode(F.sequence(F.lit(1), "copies"))).select(docs.columns)
+    joined = _of_documents(docs, mixed.select("doc_id", "copies").dropDuplicates(["doc_id"]), "inner")
+    return joined.select("doc", F.explode(F.sequence(F.lit(1), "copies"))).select("doc.*")
 
 
 def count_tokens(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
     return jobs.digests_of_tokens(docs)
 
 
-def _with_text(docs: DataFrame, text, columns: list[str]) -> DataFrame:
-    docs = docs.withColumn("text", text)
-    if "n_chars" in columns:
-        docs = docs.withColumn("n_chars", F.length("text").cast("long"))
-    return docs.select(columns)
-
-
 STAGES = [
     ("quality rules", drop_poor_documents),
     ("near duplicates", drop_near_duplicates),

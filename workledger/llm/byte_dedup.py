@@ -26,7 +26,9 @@ def remove_repeated_bytes(docs: DataFrame, size: int = 50) -> DataFrame:
 
     A byte of the UTF-8 text goes if it lies in a string of ``size`` bytes that
     also starts in a document with a smaller id.  ``n_spans`` counts the gaps.
-    Null texts count as empty.  Ids must not be null or repeat.
+    Null texts count as empty.
+    Rows without an id stay whole and repeat nothing.  Rows that share an id are
+    copies of one document: none repeats another, and they lose the same places.
     """
     units = Units(_byte_numbers, size, max(1, 2 * size // 5), within_document=False)
     return cut_repeats(docs, units, "n_bytes long, n_removed long, n_spans long, kept binary", _keep_bytes)

@@ -83,7 +83,7 @@ def _runs(docs: DataFrame, units: Units) -> DataFrame:
         content = found["body"] << 32 | found["left"] << 16 | found["right"]
         return {"doc_id": doc, "key": key, "content": content, "place": place}
 
-    return _map_rows(docs.where(F.length("text") > 0), RUNS, work)
+    return _map_rows(docs.where("doc_id is not null and text <> ''"), RUNS, work)
 
 
 def _judge_runs(found: DataFrame, units: Units) -> DataFrame:
@@ -93,11 +93,13 @@ def _judge_runs(found: DataFrame, units: Units) -> DataFrame:
     shared = found.withColumn("n", F.count("*").over(by_key)).where((F.col("n") > 1) | sure).drop("n")
     shared = shared.withColumn("body", F.shiftright("content", 32))
     equal = Window.partitionBy("key", "body").orderBy("doc_id", "place")
-    shared = shared.withColumn("first_id", F.first("doc_id").over(equal)).withColumn("number", F.row_number().over(equal))
+    shared = shared.withColumn("first_id", F.first("doc_id").over(equal)).withColumn("first", F.first("place").over(equal))
     for side, part in (("left", F.shiftright("content", 16)), ("right", F.col("content"))):
         alike = Window.partitionBy("key", part.bitwiseAND(0xFFFF))
         shared = shared.withColumn(side, F.min("body").over(alike) != F.max("body").over(alike))
-    repeats = F.col("number") > 1 if units.within_document else F.col("doc_id") > F.col("first_id")
+    repeats = F.col("first_id") < F.col("doc_id")
+    if units.within_document:
+        repeats |= F.col("first") < F.col("place")
     shared = shared.withColumn("repeats", sure | repeats)
     start, gram, size = F.shiftright("place", 16), F.shiftright("place", 7).bitwiseAND(127), F.col("place").bitwiseAND(127)
     # A window that is equal to one of another run has a flank in whole that both share.
@@ -151,7 +153,9 @@ def find_repeats(docs: DataFrame, units: Units) -> tuple[DataFrame, DataFrame]:
     judged = materialize(_judge_runs(_runs(docs, units), units), "recurring-runs")
     windows = _open_windows(texts, judged, units).withColumn("check", F.shiftright("place", 32))
     equal = Window.partitionBy("hash", "check").orderBy("doc_id", "place")
-    earlier = F.row_number().over(equal) > 1 if units.within_document else F.first("doc_id").over(equal) < F.col("doc_id")
+    earlier = F.first("doc_id").over(equal) < F.col("doc_id")
+    if units.within_document:
+        earlier |= F.first("place").over(equal) < F.col("place")
     windows = windows.withColumn("repeats", earlier).where("repeats or place < 0")
     start = F.when(F.col("place") < 0, F.bitwise_not("place")).otherwise(F.col("place").bitwiseAND(0xFFFFFFFF)).cast("int")
     single = windows.groupBy("doc_id").agg(F.collect_list(start).alias("singles"))
@@ -169,8 +173,8 @@ def covered(n: int, begins: list[int] | None, sizes: list[int] | None, window: i
     """Which of n units lie in the windows that start at ``begins`` and the ``sizes`` - 1 places after each."""
     change = np.zeros(n + 1, np.int64)
     if begins:
-        np.add.at(change, begins, 1)
-        np.add.at(change, np.add(begins, sizes) + window - 1, -1)
+        np.add.at(change, np.minimum(begins, n), 1)
+        np.add.at(change, np.minimum(np.add(begins, sizes) + window - 1, n), -1)
     return np.cumsum(change[:-1]) > 0
 
 

@@ -26,7 +26,9 @@ def remove_repeated_passages(docs: DataFrame, words: int = 20) -> DataFrame:
 
     A word goes if it lies in ``words`` consecutive words of its document that
     also start earlier: in a document with a smaller id, or before in the same
-    one.  Null and empty texts have no words.  Ids must not be null or repeat.
+    one.  Null and empty texts have no words.
+    Rows without an id stay whole and repeat nothing.  Rows that share an id are
+    copies of one document: none repeats another, and they lose the same places.
     """
     units = Units(_word_numbers, words, words // 2, within_document=True)
     return cut_repeats(docs, units, "n_words long, n_removed long, kept string", _keep_words)

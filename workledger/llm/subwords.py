@@ -125,7 +125,7 @@ def fit(features: list[tuple[np.ndarray, np.ndarray]], labels: list, width: int
         for at in range(0, len(order), batch):
             docs = order[at : at + batch]
             sizes = np.array([len(features[d][0]) for d in docs])
-            buckets = np.concatenate([features[d][0] for d in docs])
+            buckets = np.concatenate([np.asarray(features[d][0], np.int64) for d in docs])
             share = np.concatenate([features[d][1] for d in docs])
             row = np.repeat(np.arange(len(docs)), sizes)
             used, place = np.unique(buckets, return_inverse=True)
