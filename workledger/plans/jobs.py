@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from workledger.operators import checks, ids, money, tasks, time_reports, tracking
 from workledger.plans import ingest, reports
 from workledger.plans.reports import reporting_day
-from workledger.schema import CORE_TABLES
+from workledger.schema import ALL_TABLES, CORE_TABLES, TABLES
 from workledger.session import checkpoint_root, new_scratch_dir
 from workledger.sources import sinks
 from workledger.sources.tables import load_tables as read_tables
@@ -178,33 +178,33 @@ def outgoing_payments(spark: SparkSession, source: str) -> DataFrame:
 # Integrity checks ---------------------------------------------------------
 
 
-def _core(spark: SparkSession, source: str) -> dict[str, DataFrame]:
-    return _load(spark, source, CORE_TABLES)
+def _declared(spark: SparkSession, source: str) -> dict[str, DataFrame]:
+    return _load(spark, source, TABLES)
 
 
 def check_not_null(spark: SparkSession, source: str) -> DataFrame:
     """NULLs in required columns and ids."""
-    return checks.check_not_null(_core(spark, source))
+    return checks.check_not_null(_declared(spark, source))
 
 
 def check_unique(spark: SparkSession, source: str) -> DataFrame:
     """Rows whose id (or task type name) is stored more than once."""
-    return checks.check_unique(_core(spark, source))
+    return checks.check_unique(_declared(spark, source))
 
 
 def check_foreign_keys(spark: SparkSession, source: str) -> DataFrame:
     """References without a parent row."""
-    return checks.check_foreign_keys(_core(spark, source))
+    return checks.check_foreign_keys(_declared(spark, source))
 
 
 def check_enums(spark: SparkSession, source: str) -> DataFrame:
     """Enumerated values outside their allowed set."""
-    return checks.check_enums(_core(spark, source))
+    return checks.check_enums(_declared(spark, source))
 
 
 def check_lengths(spark: SparkSession, source: str) -> DataFrame:
     """Strings over their declared length, trailing spaces aside."""
-    return checks.check_lengths(_core(spark, source))
+    return checks.check_lengths(_declared(spark, source))
 
 
 def validate_and_quarantine(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -212,7 +212,7 @@ def validate_and_quarantine(spark: SparkSession, source: str, target: str | None
     (a new folder below the checkpoint root when not given)."""
     checkpoint_root(spark)
     target = target or new_scratch_dir(spark, "quarantine")
-    return checks.validate_and_quarantine(spark, _core(spark, source), target)
+    return checks.validate_and_quarantine(spark, _load(spark, source, CORE_TABLES), target)
 
 
 # Task lookup and tracking -------------------------------------------------
@@ -304,7 +304,7 @@ def load_tables(spark: SparkSession, source: str) -> DataFrame:
 
 def write_tables(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Copy the stored tables to a new location and read ``day_entries`` back from it."""
-    names = [*CORE_TABLES, "commands"]
+    names = list(ALL_TABLES)
     target = target or new_scratch_dir(spark, "tables")
     sinks.write_tables(_load(spark, source, names), target, source=source)
     return sinks.read_written(spark, target, "day_entries")
@@ -312,7 +312,7 @@ def write_tables(spark: SparkSession, source: str, target: str | None = None) ->
 
 def register_views(spark: SparkSession, source: str, as_of=None) -> DataFrame:
     """Register tables and reports as views, then count each report's rows through SQL."""
-    db = _load(spark, source, [*CORE_TABLES, "commands"])
+    db = _load(spark, source, ALL_TABLES)
     reports.register_views(spark, db, as_of)
     return reports.view_row_counts(spark, list(reports.REPORTS))
 

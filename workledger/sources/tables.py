@@ -1,9 +1,10 @@
 """Reading the stored tables with their declared schema.
 
 A table lives at ``{source}/{name}.parquet`` (a file or a folder of files).
-Tables are always read with the declared column types; the footer of the
-stored files is consulted only to learn which declared columns a writer
-omitted, so that those get their declared default instead of NULL.
+Tables are always read with the declared column types; the footers of the
+stored files are consulted only to learn which declared columns no file has,
+so that those get their declared default instead of NULL.  A column that only
+some files have keeps its stored values and is NULL for rows of the others.
 """
 
 from __future__ import annotations
@@ -57,7 +58,10 @@ def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
     spec = ALL_TABLES[name]
     path = table_path(source, name)
     try:
-        stored = set(spark.read.parquet(path).schema.fieldNames())
+        found = spark.read.parquet(path)
+        if len(found.inputFiles()) > 1:  # files may differ in their columns
+            found = spark.read.option("mergeSchema", "true").parquet(path)
+        stored = set(found.schema.fieldNames())
     except AnalysisException as err:
         if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
             return empty_table(spark, spec)
