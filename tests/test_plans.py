@@ -4,7 +4,8 @@ and the command log is shuffled once by time bucket for replay."""
 import re
 
 from tests.conftest import data_dir
-from workledger.operators import time_reports, tracking
+from workledger.operators import tasks, time_reports, tracking
+from workledger.plans import jobs
 from workledger.sources.tables import load_tables
 
 
@@ -40,3 +41,16 @@ def test_replay_shuffles_the_log_once_by_time_bucket(spark, capsys):
     plan = _plan(tracking.replay_commands(db, by=("worker_id",))["day_entries"], capsys)
     assert len(re.findall(r"rangepartitioning\(_bucket", plan)) == 1
     assert "hashpartitioning(worker_id#" in plan
+
+
+def test_log_is_deduplicated_by_hashing(spark, capsys):
+    commands = load_tables(spark, data_dir("sf0.001"), ["commands"])["commands"]
+    plan = _plan(tasks.accepted_commands(commands), capsys)
+    assert "HashAggregate" in plan and "SortAggregate" not in plan
+    assert "In(action, [start,stop])" in plan
+
+
+def test_tracking_jobs_write_their_outcome(spark, tmp_path):
+    returned = jobs.replay_commands_by_worker(spark, data_dir("sf0.001"), str(tmp_path))
+    assert spark.read.parquet(str(tmp_path / "day_entries.parquet")).count() == returned.count() > 0
+    assert spark.read.parquet(str(tmp_path / "tasks.parquet")).count() > 0

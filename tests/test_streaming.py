@@ -131,3 +131,40 @@ def test_stream_with_restart_equals_model(spark, tmp_path, stored_log):
             totals[key] = (total + e["stop"] - e["start"], n + 1)
     got_totals = {(r.worker_id, r.date): (r.total, r.entries) for r in tracker.day_totals().collect()}
     assert got_totals == totals
+
+
+def _made_up_commands(*rows):
+    return [
+        {"seq": seq, "ts": dt.datetime(2024, 5, 6, hour, minute), "action": action, "task_name": None, "worker_id": 1}
+        for seq, hour, minute, action in rows
+    ]
+
+
+def _outcome_after_each_delivery(spark, tmp_path, *deliveries):
+    """Tracker over made-up files, restarted and told that the input has ended after each of them."""
+    tasks = spark.createDataFrame([], "id long, project_id long, name string, link string, task_type_id long")
+    for i, rows in enumerate(deliveries):
+        if rows:
+            deliver(rows, tmp_path / "landing", parts=1, first=i)
+        tracker = StreamTracker(spark, tasks, str(tmp_path / "state"))
+        run(spark, tracker, tmp_path / "landing", tmp_path / "chk", finish=True)
+    got = [r.asDict() for r in tracker.entries().collect()]
+    return _entry_rows(got), {r.seq: r.reason for r in tracker.dropped().collect()}, tracker
+
+
+def test_idle_restart_between_files_loses_nothing(spark, tmp_path):
+    first = _made_up_commands((1, 8, 0, "start"), (2, 9, 0, "start"))
+    second = _made_up_commands((3, 12, 0, "stop"))
+    entries, dropped, tracker = _outcome_after_each_delivery(spark, tmp_path, first, None, second)
+    want, _ = expected([], first + second)
+    assert (entries, dropped) == (_entry_rows(want), {})
+    assert [(r.total, r.entries) for r in tracker.day_totals().collect()] == [(4 * 3600, 2)]
+
+
+def test_smaller_seq_in_a_later_file_is_applied_or_recorded(spark, tmp_path):
+    first = _made_up_commands((5, 8, 0, "start"), (9, 10, 0, "stop"))
+    # Seq 6 is in time, 7 is late, and 5 is delivered again.
+    second = _made_up_commands((6, 9, 30, "start"), (7, 8, 30, "start")) + first[:1]
+    entries, dropped, _ = _outcome_after_each_delivery(spark, tmp_path, first, second)
+    want, _ = expected([], first + second[:1])
+    assert (entries, dropped) == (_entry_rows(want), {7: "late"})

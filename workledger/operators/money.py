@@ -110,13 +110,20 @@ def allocated_in_czk(db: Db) -> DataFrame:
     Allocations are aggregated by payment before they meet the payments,
     with a partial aggregate on the map side.  The products are summed as
     exact decimals and rounded to a double once, so the result does not
-    depend on how the allocations are partitioned or ordered.
+    depend on how the allocations are partitioned or ordered.  Only a payment
+    with a product or sum of 1e20 or more is summed as doubles.
     """
+    product = _rate() * F.col("amount")
     alloc = db["invoice_payments"].select("payment_id", "amount", "exchange_rate_id")
     return (
         alloc.join(_rates(db, "exchange_rate_id"), "exchange_rate_id", "left")
         .groupBy("payment_id")
-        .agg(F.sum((_rate() * F.col("amount")).cast(EXACT)).cast("double").alias("in_czk"))
+        .agg(
+            F.try_sum(product.try_cast(EXACT)).cast("double").alias("_exact"),
+            (F.count(product) == F.count(product.try_cast(EXACT))).alias("_fits"),
+            F.sum(product).alias("_rounded"),
+        )
+        .select("payment_id", F.coalesce(F.when(F.col("_fits"), F.col("_exact")), F.col("_rounded")).alias("in_czk"))
     )
 
 

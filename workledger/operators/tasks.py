@@ -45,8 +45,11 @@ def search_tasks(db: Db, term: str, ignore_case: bool = False) -> DataFrame:
 
 
 def distinct_commands(commands: DataFrame) -> DataFrame:
-    """One row per ``seq``: repeated deliveries of a command are identical copies."""
-    return commands.dropDuplicates(["seq"])
+    """One row per command: repeated deliveries are identical copies, so whole rows are compared, by hashing.
+
+    Filter rows and columns first; nothing is pushed below this step.
+    """
+    return commands.distinct()
 
 
 def is_valid_action() -> Column:
@@ -55,7 +58,7 @@ def is_valid_action() -> Column:
 
 def accepted_commands(commands: DataFrame) -> DataFrame:
     """Distinct commands whose action is exactly ``start`` or ``stop`` and whose time is known."""
-    return distinct_commands(commands).where(is_valid_action() & F.col("ts").isNotNull())
+    return distinct_commands(commands.where(is_valid_action() & F.col("ts").isNotNull()))
 
 
 def has_name() -> Column:
@@ -78,7 +81,7 @@ def resolve_task_ids(db: Db) -> DataFrame:
     ``matches`` counts matching task rows and ``task_id`` is the match when
     there is exactly one, else 0.
     """
-    named = distinct_commands(db["commands"]).where(has_name()).select("seq", "task_name")
+    named = distinct_commands(db["commands"].where(has_name()).select("seq", "task_name"))
     index = task_name_index(db["tasks"])
     joined = named.withColumn("_key", name_key("task_name")).join(index, "_key", "left")
     matches = F.coalesce(F.col("_matches"), F.lit(0)).cast("long")

@@ -67,10 +67,8 @@ def with_next_command(
 
 
 def first_command_per_timeline(commands: DataFrame, by: tuple[str, ...]) -> DataFrame:
-    """Earliest ``(ts, seq)`` command of each timeline; one row per timeline."""
-    return commands.groupBy(*by).agg(F.min(F.struct("ts", "seq")).alias("_first")).select(
-        *by, F.col("_first.ts").alias("_close_ts")
-    )
+    """Time of the first command of each timeline; one row per timeline."""
+    return commands.groupBy(*by).agg(F.min("ts").alias("_close_ts"))
 
 
 def close_open_entries(day_entries: DataFrame, closers: DataFrame, by: tuple[str, ...]) -> DataFrame:
@@ -229,8 +227,8 @@ def rejected_commands(db: Db, resolved: DataFrame | None = None) -> DataFrame:
     """
     if resolved is None:
         resolved, _ = _resolved_commands(db)
-    distinct = T.distinct_commands(db["commands"])
-    invalid = distinct.where(~T.is_valid_action() | F.col("action").isNull() | F.col("ts").isNull()).select(
+    unusable = ~T.is_valid_action() | F.col("action").isNull() | F.col("ts").isNull()
+    invalid = T.distinct_commands(db["commands"].where(unusable).select("seq", "ts", "action")).select(
         "seq",
         F.when(~T.is_valid_action() | F.col("action").isNull(), F.lit("action")).otherwise(F.lit("no_time")).alias(
             "reason"

@@ -241,56 +241,70 @@ def create_tasks(spark: SparkSession, source: str) -> DataFrame:
     return tasks.create_tasks(_load(spark, source, ("commands", "tasks")))
 
 
-def find_or_create_tasks(spark: SparkSession, source: str) -> DataFrame:
-    """The outcome of every accepted named start: found, created or rejected."""
-    _, resolved, _ = tasks.find_or_create_tasks(_load(spark, source, ("commands", "tasks")))
+def _outcome(spark: SparkSession, target: str | None) -> str:
+    """Where a tracking job writes: ``target``, or a new folder below the checkpoint root."""
+    return target or new_scratch_dir(spark, "tracked")
+
+
+def find_or_create_tasks(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """The outcome of every accepted named start: found, created or rejected.
+
+    The created tasks are written below ``target`` as rows to append to ``tasks``.
+    """
+    _, resolved, created = tasks.find_or_create_tasks(_load(spark, source, ("commands", "tasks")))
+    sinks.stored(created, _outcome(spark, target), "tasks")
     return resolved
 
 
-def replay_created_tasks(spark: SparkSession, source: str) -> DataFrame:
-    """The tasks replaying the log creates, one per new name."""
+def replay_created_tasks(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """The tasks replaying the log creates, one per new name, as written below ``target``."""
     _, _, created = tasks.find_or_create_tasks(_load(spark, source, ("commands", "tasks")))
-    return created
+    return sinks.stored(created, _outcome(spark, target), "tasks")
 
 
-def open_entries(spark: SparkSession, source: str) -> DataFrame:
-    """New running entries for the accepted starts."""
-    return tracking.open_entries(_load(spark, source, TRACKING_TABLES))
+def open_entries(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """New running entries for the accepted starts, as written below ``target``."""
+    opened = tracking.open_entries(_load(spark, source, TRACKING_TABLES))
+    return sinks.stored(opened, _outcome(spark, target), "day_entries")
 
 
-def stop_entries(spark: SparkSession, source: str) -> DataFrame:
-    """Stored entries with every running one closed at the first stop command."""
-    return tracking.stop_entries(_load(spark, source, ("commands", "day_entries")))
+def stop_entries(spark: SparkSession, source: str, target: str | None = None, by: tuple[str, ...] = ()) -> DataFrame:
+    """Stored entries with every running one closed at the first stop command, as written below ``target``."""
+    stopped = tracking.stop_entries(_load(spark, source, ("commands", "day_entries")), by=by)
+    return sinks.stored(stopped, _outcome(spark, target), "day_entries")
 
 
-def stop_entries_by_worker(spark: SparkSession, source: str) -> DataFrame:
+def stop_entries_by_worker(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """As stop_entries, per worker."""
-    return tracking.stop_entries(_load(spark, source, ("commands", "day_entries")), by=BY_WORKER)
+    return stop_entries(spark, source, target, BY_WORKER)
+
 
+def replay_commands(spark: SparkSession, source: str, target: str | None = None, by: tuple[str, ...] = ()) -> DataFrame:
+    """Stored entries after applying the command log as one timeline, plus new entries.
 
-def replay_commands(spark: SparkSession, source: str) -> DataFrame:
-    """Stored entries after applying the command log as one timeline, plus new entries."""
-    return tracking.replay_commands(_load(spark, source, TRACKING_TABLES))["day_entries"]
+    They are written below ``target``, and beside them the created tasks, as rows to append to ``tasks``.
+    """
+    target = _outcome(spark, target)
+    replayed = tracking.replay_commands(_load(spark, source, TRACKING_TABLES), by=by)
+    sinks.stored(replayed["created"], target, "tasks")
+    return sinks.stored(replayed["day_entries"], target, "day_entries")
 
 
-def replay_commands_by_worker(spark: SparkSession, source: str) -> DataFrame:
+def replay_commands_by_worker(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """As replay_commands, with one timeline per worker."""
-    return tracking.replay_commands(_load(spark, source, TRACKING_TABLES), by=BY_WORKER)["day_entries"]
+    return replay_commands(spark, source, target, BY_WORKER)
 
 
-def replay_rejected_commands(spark: SparkSession, source: str) -> DataFrame:
-    """Commands the replay does not apply, with the reason."""
-    return tracking.rejected_commands(_load(spark, source, ("commands", "tasks")))
+def replay_rejected_commands(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Commands the replay does not apply, with the reason, as written below ``target``."""
+    rejected = tracking.rejected_commands(_load(spark, source, ("commands", "tasks")))
+    return sinks.stored(rejected, _outcome(spark, target), "rejected")
 
 
 def assign_ids(spark: SparkSession, source: str) -> DataFrame:
     """Ids above the stored entries for the distinct timed start commands, in (ts, seq) order."""
     db = _load(spark, source, ("commands", "day_entries"))
-    starts = (
-        tasks.distinct_commands(db["commands"])
-        .where((F.col("action") == tasks.START) & F.col("ts").isNotNull())
-        .select("seq", "ts")
-    )
+    starts = tasks.distinct_commands(tasks.timed_starts(db["commands"]).select("seq", "ts"))
     return ids.assign_ids(starts, ["ts", "seq"], ids.max_id(db["day_entries"])).select("seq", "id")
 
 

@@ -41,6 +41,13 @@ def write_tables(db: dict[str, DataFrame], target: str, source: str | None = Non
         write_table(df, target, name, mode)
 
 
+def stored(df: DataFrame, target: str, name: str) -> DataFrame:
+    """Write rows of a job's outcome as a new table below ``target`` and read them back from it."""
+    path = table_path(target, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def read_written(spark: SparkSession, target: str, name: str) -> DataFrame:
     """Read a table written by :func:`write_table` back with its declared schema."""
     spec = ALL_TABLES[name]

@@ -3,7 +3,7 @@
 The command log arrives as a stream (for example Parquet files dropped in
 a folder) in ``seq`` order.  A command is *late* when its ``ts`` is more
 than ``delay`` before the greatest ``ts`` of any row with a smaller
-``seq``; late commands are dropped to a side output.  All others are
+``seq`` or from an earlier batch; late commands are dropped to a side output.  All others are
 applied per timeline exactly as the batch replay applies them.
 
 Each micro-batch is handled in ``foreachBatch`` with batch DataFrame jobs,
@@ -21,10 +21,19 @@ and the tracker's state lives in tables written per batch id below
 * ``events/batch={batch}``: entries as they open and as they close;
 * ``dropped/batch={batch}``: commands not applied, with the reason.
 
+* ``handled/batch={batch}``: the ``seq`` of every command seen, so that a
+  repeated delivery is recognised, and a command that comes after ones with
+  a greater ``seq`` is not taken for one.
+
 A batch writes all of its folders (overwriting a previous attempt of the
-same batch id) and then appends its id to ``commits``.  A rerun batch
+same batch) and then appends its version to ``commits``.  A rerun batch
 reads the state of the newest committed batch before it, so retries and
 restarts neither lose nor repeat anything.
+
+Stream batch ``n`` has version ``2n``.  Releasing what still waits, when the
+input seems to have ended, gives the odd version after the newest batch.  No
+batch builds on an odd version, and it counts only while it is the newest:
+if more commands do come, they continue from the last stream batch.
 """
 
 from __future__ import annotations
@@ -49,6 +58,7 @@ TOTALS_SCHEMA = "worker_id long, date date, total long, entries long"
 DROPPED_SCHEMA = "seq long, reason string"
 META_SCHEMA = "max_seq long, max_ts timestamp_ntz, max_task_id long"
 LATE = "late"
+OF_STREAM = "batch_id % 2 = 0"
 TIMELINE = ("worker_id",)
 
 
@@ -108,12 +118,12 @@ class StreamTracker:
             raise
 
     def last_committed(self, before: int | None = None) -> int | None:
-        """The newest committed batch id (below ``before`` when given), as one aggregate."""
+        """The newest committed version, or the newest stream batch below ``before``, as one aggregate."""
         commits = self._commits()
         if commits is None:
             return None
         if before is not None:
-            commits = commits.where(F.col("batch_id") < before)
+            commits = commits.where(F.col("batch_id") < before).where(OF_STREAM)
         return commits.agg(F.max("batch_id")).first()[0]
 
     def _read(self, version: int, name: str, schema: str) -> DataFrame:
@@ -153,17 +163,25 @@ class StreamTracker:
     # One micro-batch ---------------------------------------------------------
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        self.process(batch, batch_id)
+        self.process(batch, 2 * batch_id)
+
+    def _unseen(self, rows: DataFrame, version: int, max_seq: int | None) -> DataFrame:
+        """Commands that no earlier batch had.  Only a batch that reaches back looks at what was handled."""
+        first = rows.agg(F.min("seq")).first()[0]
+        if max_seq is None or first is None or first > max_seq:
+            return rows
+        handled = self.spark.read.schema("seq long, batch long").parquet(self._path("handled"))
+        earlier = self._valid_batches(handled.where((F.col("batch") < version) & (F.col("seq") >= first)))
+        return rows.join(earlier.select("seq"), "seq", "left_anti")
 
     def process(self, batch: DataFrame, batch_id: int, final: bool = False) -> None:
-        """Apply one micro-batch; with ``final`` every pending command is released."""
+        """Apply one micro-batch as version ``batch_id``; with ``final`` every pending command is released."""
         st = self._load(batch_id)
         by = list(self.by)
         delay_us = int(self.delay.total_seconds() * 1_000_000)
 
         rows = T.distinct_commands(batch.select(*COMMAND_COLUMNS))
-        if st["max_seq"] is not None:
-            rows = rows.where(F.col("seq") > F.lit(st["max_seq"]))
+        rows = self._unseen(rows, batch_id, st["max_seq"])
         rows = with_max_before(rows, "seq", "ts", "_before")
         before = F.greatest(F.col("_before"), F.lit(st["max_ts"]).cast("timestamp_ntz"))
         late = F.col("ts").isNotNull() & before.isNotNull() & (F.col("ts") < before - F.expr(f"INTERVAL {delay_us} MICROSECONDS"))
@@ -184,8 +202,8 @@ class StreamTracker:
                 released, pending = candidates, candidates.where(F.lit(False))
             else:
                 horizon = F.lit(max_ts - self.delay).cast("timestamp_ntz")
-                released = candidates.where(F.col("ts") <= horizon)
-                pending = candidates.where(F.col("ts") > horizon)
+                released = candidates.where(F.col("ts") < horizon)
+                pending = candidates.where(F.col("ts") >= horizon)
 
             known_tasks = self.tasks.unionByName(st["created"].select(*TASK_COLUMNS))
             starts = released.where(F.col("action") == T.START)
@@ -231,6 +249,7 @@ class StreamTracker:
 
             events.write.mode("overwrite").parquet(self._path("events", f"batch={batch_id}"))
             dropped.write.mode("overwrite").parquet(self._path("dropped", f"batch={batch_id}"))
+            classified.select("seq").write.mode("overwrite").parquet(self._path("handled", f"batch={batch_id}"))
             self._write(batch_id, "pending", pending)
             self._write(batch_id, "open", open_now)
             self._write(batch_id, "created", st["created"].unionByName(created_now))
@@ -244,10 +263,10 @@ class StreamTracker:
         commit.write.mode("append").parquet(self._path("commits.parquet"))
 
     def finish(self) -> None:
-        """Release every pending command: the input has ended."""
-        last = self.last_committed()
-        nxt = 0 if last is None else last + 1
-        self.process(self.spark.createDataFrame([], COMMANDS.struct), nxt, final=True)
+        """Release every pending command, as the input has ended; a stream that goes on after all takes them back."""
+        newest = self.last_committed()
+        last = -2 if newest is None else newest - newest % 2
+        self.process(self.spark.createDataFrame([], COMMANDS.struct), last + 1, final=True)
 
     # Results ---------------------------------------------------------------
 
@@ -258,8 +277,9 @@ class StreamTracker:
         return last
 
     def _valid_batches(self, df: DataFrame) -> DataFrame:
-        """Output of committed batches only (a batch that died before its commit is ignored)."""
-        commits = self._commits().select(F.col("batch_id").alias("batch")).distinct()
+        """Output of committed stream batches, and of a final release if nothing came after it."""
+        counts = f"{OF_STREAM} or batch_id = {self._latest()}"
+        commits = self._commits().where(counts).select(F.col("batch_id").alias("batch")).distinct()
         return df.join(commits, "batch", "left_semi")
 
     def entries(self) -> DataFrame:
