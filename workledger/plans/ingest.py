@@ -12,8 +12,9 @@ changes again (commands only close open entries), so each run appends the
 entries it closed or created closed to ``closed/version=k``; only the
 running entries (one per worker, plus forgotten ones) are rewritten, in
 ``v{k}/open``.  Created tasks, the handled ``seq`` values and the rejected
-commands are appended the same way.  The cost of a run therefore grows
-with the commands it applies, not with the size of the history.
+commands are appended the same way.  What a run writes therefore grows
+with the commands it applies, not with the size of the history.  It still
+reads the task table and the handled ``seq`` values whole.
 """
 
 from __future__ import annotations
