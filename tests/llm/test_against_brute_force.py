@@ -14,7 +14,7 @@ import pytest
 import tiktoken
 import xxhash
 
-from workledger.llm import jobs
+from workledger.llm import byte_dedup, jobs, recurring, substring_dedup
 
 WORD = re.compile("[^\x20\x09-\x0d]+")
 
@@ -62,6 +62,25 @@ def test_bytes_of_strings_in_earlier_documents_are_removed(spark, folder, texts)
     assert by_id(jobs.bytes_removed(spark, folder)) == expected
 
 
+# Made-up texts of one window each: they differ only at the end, and half of the hash of their runs is equal.
+NINETEEN = "one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen seventeen eighteen nineteen "
+ALIKE = [
+    (substring_dedup.remove_repeated_passages, substring_dedup._word_numbers, 20, 10, NINETEEN + "43274", NINETEEN + "66384"),
+    (byte_dedup.remove_repeated_bytes, byte_dedup._byte_numbers, 50, 20, *(f"This sentence has fifty bytes, its number: {n}" for n in ("0100338", "0280726"))),
+]
+
+
+@pytest.mark.parametrize("partitions", [1, 2])
+@pytest.mark.parametrize("remove, numbers_of, window, gram, one, other", ALIKE, ids=["words", "bytes"])
+def test_different_runs_with_similar_hashes_stay(spark, remove, numbers_of, window, gram, one, other, partitions):
+    numbers = [numbers_of(text.encode()) for text in (one, other)]
+    found = recurring.runs(np.concatenate(numbers), np.cumsum([len(n) for n in numbers]), window, gram)
+    assert found["key"][0] == found["key"][1]
+    assert found["body"][0] >> 32 == found["body"][1] >> 32
+    docs = spark.createDataFrame([(1, one), (2, other)], "doc_id long, text string").repartitionByRange(partitions, "doc_id")
+    assert [r["n_removed"] for r in remove(docs).collect()] == [0, 0]
+
+
 def test_fingerprints_and_groups(spark, folder, texts):
     prints = {}
     for doc_id, text in texts.items():

@@ -87,7 +87,7 @@ def runs(numbers: np.ndarray, ends: np.ndarray, window: int, gram: int) -> dict[
         "size": size,
         "gram": gram_at - begin,
         "key": grams[gram_at].view(np.int64),
-        "body": (body >> np.uint64(32)).astype(np.uint32).view(np.int32).astype(np.int64),
+        "body": body.view(np.int64),
         "left": short(gram_at - side),
         "right": short(gram_at + gram),
     }

@@ -22,9 +22,10 @@ from workledger.llm.recurring import flank_size, runs, window_hashes
 from workledger.llm.texts import ROWS_AT_ONCE, map_texts
 from workledger.session import materialize
 
-# Narrow rows, as there is one for every few units of text: ``content`` is the body and both flanks, ``place``
-# the start of a run, SURE if it surely repeats, and in seven bits each the way to its gram and its size.
-RUNS = "key long, content long, place long"
+# Narrow rows, as there is one for every few units of text: ``flanks`` has both, ``place`` the start of a run, SURE if
+# it surely repeats, and in seven bits each the way to its gram and its size.  The body is whole: all runs at the edge of
+# a shared passage have one key, and with millions of them a shorter hash would take different ones for equal.
+RUNS = "key long, body long, flanks int, place long"
 SURE = 1 << 15
 
 
@@ -80,8 +81,8 @@ def _runs(docs: DataFrame, units: Units) -> DataFrame:
         later = _later(doc, start, found["body"], key)
         place[later] |= SURE
         key[later] = (doc[later].astype(np.int64) << 20) ^ start[later]
-        content = found["body"] << 32 | found["left"] << 16 | found["right"]
-        return {"doc_id": doc, "key": key, "content": content, "place": place}
+        flanks = (found["left"] << 16 | found["right"]).astype(np.uint32).view(np.int32)
+        return {"doc_id": doc, "key": key, "body": found["body"], "flanks": flanks, "place": place}
 
     return _map_rows(docs.where("doc_id is not null and text <> ''"), RUNS, work)
 
@@ -91,10 +92,9 @@ def _judge_runs(found: DataFrame, units: Units) -> DataFrame:
     by_key = Window.partitionBy("key")
     sure = F.col("place").bitwiseAND(SURE) > 0
     shared = found.withColumn("n", F.count("*").over(by_key)).where((F.col("n") > 1) | sure).drop("n")
-    shared = shared.withColumn("body", F.shiftright("content", 32))
     equal = Window.partitionBy("key", "body").orderBy("doc_id", "place")
     shared = shared.withColumn("first_id", F.first("doc_id").over(equal)).withColumn("first", F.first("place").over(equal))
-    for side, part in (("left", F.shiftright("content", 16)), ("right", F.col("content"))):
+    for side, part in (("left", F.shiftright("flanks", 16)), ("right", F.col("flanks"))):
         alike = Window.partitionBy("key", part.bitwiseAND(0xFFFF))
         shared = shared.withColumn(side, F.min("body").over(alike) != F.max("body").over(alike))
     repeats = F.col("first_id") < F.col("doc_id")
