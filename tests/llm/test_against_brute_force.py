@@ -13,8 +13,10 @@ import numpy as np
 import pytest
 import tiktoken
 import xxhash
+from pyspark.sql import functions as F
 
-from workledger.llm import byte_dedup, jobs, recurring, substring_dedup
+from tests.llm.conftest import WORDS
+from workledger.llm import byte_dedup, jobs, personal_data, recurring, substring_dedup
 
 WORD = re.compile("[^\x20\x09-\x0d]+")
 
@@ -151,6 +153,19 @@ def test_personal_data(spark, folder, texts):
     assert all(sum(row[k] for row in found.values()) for k in range(4))
 
 
+def test_disclosing_words_are_marked_everywhere(spark):
+    """A made-up project name and address: the name is first, last, far from the address, and in a text without it."""
+    far = " ".join(WORDS * 5)
+    texts = [f"Bluebird\t{far} ask x@bluebird.example, or {far} bluebird"] * 4 + [f"{far}  BLUEBIRD {far}"] + [far] * 95
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    marked = personal_data.mark_personal_data(docs)
+    for doc_id, spans in marked.collect():
+        expected = [m.span() for m in re.finditer(r"(?i)(?<!\S)bluebird(?!\S)", texts[doc_id])]
+        assert [(s["start"], s["end"]) for s in spans if s["kind"] == "term" and s["value"] == "bluebird"] == expected
+    clean = docs.join(marked, "doc_id").select(personal_data.sanitise(F.col("text"), F.col("spans")))
+    assert not any("bluebird" in text.lower() for (text,) in clean.collect())
+
+
 def test_quality_counts(spark, folder, texts):
     expected = {}
     for doc_id, text in texts.items():

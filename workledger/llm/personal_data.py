@@ -1,14 +1,16 @@
 """Finding personal data, and the words that give it away.
 
 Patterns find e-mail addresses, IP addresses, card and telephone numbers.  A
-word next to such a value may disclose it too: if the word hardly occurs without
-the value, whoever knows the word knows the value.  This is measured over the
-whole corpus as the share of the value's information that the word carries,
+word in the same document may disclose such a value too: if the word hardly
+occurs without the value, whoever knows the word knows the value.  This is
+measured over the whole corpus as the share of the value's information that the
+word carries,
 
     pmi(value, word) / information(value)
         = log(N n(value, word) / (n(value) n(word))) / log(N / n(value)),
 
-with n counting documents.  Words above a threshold are marked as well.
+with n counting documents.  Words above a threshold are marked as well, wherever
+they occur, as they disclose the value also in documents that do not have it.
 
 Everything is a DataFrame expression.  Possessive quantifiers and look-behinds
 keep the patterns linear on long runs of letters or digits; their matches are
@@ -30,7 +32,7 @@ PATTERNS = {
 }
 TERM = "term"
 SPAN = "array<struct<start: int, place: int, kind: string, end: int, value: string>>"
-_WORD = r"(?<=[\x20\x09-\x0D])[^\x20\x09-\x0D]++(?=[\x20\x09-\x0D])"
+_SPACE = r"[\x20\x09-\x0D]"
 _UP_TO_255 = r"0*(25[0-5]|2[0-4][0-9]|1?[0-9]{1,2})"
 
 
@@ -53,7 +55,6 @@ def _valid(kind: str, match: Column) -> Column:
         "ip": match.rlike(rf"^{_UP_TO_255}(\.{_UP_TO_255}){{3}}$"),
         "card": F.when(F.length(digits).between(14, 19), _luhn(digits)).otherwise(False),
         "phone": F.length(digits).between(10, 15),
-        TERM: F.lit(True),
     }[kind]
 
 
@@ -82,54 +83,83 @@ def find_personal_data(docs: DataFrame, *keep: str) -> DataFrame:
     return found.select("doc_id", "text", *keep, F.array_sort(F.concat(*spans)).alias("spans"))
 
 
-def _neighbours(found: DataFrame, reach: int) -> DataFrame:
-    """Words within ``reach`` characters of each value, with the value and where the word lies."""
-    near = found.where(F.size("spans") > 0).select("key", "text", "spans", F.explode("spans").alias("near"))
-    first = F.greatest(F.col("near.start") - reach, F.lit(0))
-    around = F.substring(F.col("text"), first + 1, F.col("near.end") + reach - first)
-    near = near.select("key", "spans", F.concat_ws(":", "near.kind", F.lower("near.value")).alias("value"), first.alias("first"), around.alias("around"))
-    near = near.withColumn("words", F.regexp_extract_all("around", F.lit(_WORD), F.lit(0)))
-    words = _spans(F.col("around"), F.col("words"), TERM, _WORD, len(PATTERNS))
-    near = near.select("key", "spans", "value", "first", F.explode(words).alias("word"))
-    start, end = F.col("word.start") + F.col("first"), F.col("word.end") + F.col("first")
-    near = near.where(~F.exists("spans", lambda s: (s["start"] < end) & (s["end"] > start)))
-    return near.select("key", "value", F.lower("word.value").alias("term"), start.alias("start"), end.alias("end"))
+def _words_beside(text: Column, spans: Column) -> Column:
+    """The distinct lower-case words of a text that have no part in a value."""
+    # Spaces of all kinds become blanks, so that a line feed can stand for a value.
+    plain = F.regexp_replace(text, _SPACE, " ")
+    start = F.struct(F.lit("").alias("text"), F.lit(0).alias("upto"))
 
+    def blank(done: Column, span: Column) -> Column:
+        between = F.substring(plain, done["upto"] + 1, F.greatest(span["start"] - done["upto"], F.lit(0)))
+        return F.struct(F.concat(done["text"], between, F.lit("\n")).alias("text"), F.greatest(done["upto"], span["end"]).alias("upto"))
 
-def disclosing_terms(docs: DataFrame, near: DataFrame, threshold: float, least: int) -> DataFrame:
-    """``value`` and ``term`` where the term carries at least ``threshold`` of the value's information.
+    rest = lambda done: F.concat(done["text"], F.substring(plain, done["upto"] + 1, F.length(plain)))
+    words = F.array_distinct(F.split(F.lower(F.aggregate(spans, start, blank, rest)), " +"))
+    return F.filter(words, lambda w: (w != "") & ~F.contains(w, F.lit("\n")))
+
+
+def disclosing_terms(found: DataFrame, of_term: DataFrame, total: int, threshold: float, least: int) -> DataFrame:
+    """Each ``term`` that carries at least ``threshold`` of the information of some value.
 
     A pair has to be seen in ``least`` documents; fewer are no evidence.
+    ``of_term`` has the number of documents ``n_term`` with each term.
     """
-    together = near.select("value", "term", "key").distinct().groupBy("value", "term").agg(F.count("*").alias("n_both"))
+    names = F.array_distinct(F.transform("spans", lambda s: F.concat_ws(":", s["kind"], F.lower(s["value"]))))
+    holders = found.where(F.size("spans") > 0)
+    pairs = holders.select(_words_beside(F.col("text"), F.col("spans")).alias("terms"), F.explode(names).alias("value"))
+    together = pairs.select("value", F.explode("terms").alias("term")).groupBy("value", "term").agg(F.count("*").alias("n_both"))
     together = materialize(together.where(F.col("n_both") >= least), "seen-together")
-    of_value = near.select("value", "key").distinct().groupBy("value").agg(F.count("*").alias("n_value"))
-    words = F.array_distinct(F.split(F.lower("text"), r"[\x20\x09-\x0D]+"))
-    of_term = docs.select(F.explode(words).alias("term")).groupBy("term").agg(F.count("*").alias("n_term"))
-    total = docs.count()
-    known = together.join(of_value, "value").join(of_term, "term")
+    of_value = holders.select(F.explode(names).alias("value")).groupBy("value").agg(F.count("*").alias("n_value"))
+    known = together.join(of_value.where(F.col("n_value") >= least), "value").join(of_term, "term")
     information = F.log(F.lit(total) / F.col("n_value"))
     shared = F.log(F.lit(total) * F.col("n_both") / (F.col("n_value") * F.col("n_term")))
-    return known.where((information > 0) & (shared >= threshold * information)).select("value", "term")
+    return known.where((information > 0) & (shared >= threshold * information)).select("term").distinct()
+
+
+def _holding(found: DataFrame, terms: DataFrame, common: DataFrame) -> DataFrame:
+    """``key`` and ``words``, as they are written, of the texts that have any of ``terms``.
+
+    ``common`` has frequent words that are not among them; these are left out before the shuffle.
+    """
+    words = found.select("key", F.explode(F.array_distinct(F.split("text", _SPACE + "+"))).alias("word"))
+    words = words.withColumn("term", F.lower("word")).join(F.broadcast(common), "term", "left_anti")
+    return words.join(terms, "term").groupBy("key").agg(F.collect_set("word").alias("words"))
+
+
+def _places(text: Column, words: Column, spans: Column) -> Column:
+    """Spans of all places where one of ``words`` stands in the text outside of ``spans``."""
+    start = F.struct(F.lit(0).alias("at"), F.array().cast(SPAN).alias("spans"))
+
+    def add(done: Column, word: Column) -> Column:
+        end = done["at"] + F.length(word)
+        span = F.struct(done["at"].alias("start"), F.lit(len(PATTERNS)).alias("place"), F.lit(TERM).alias("kind"), end.alias("end"), F.lower(word).alias("value"))
+        found = F.when(F.array_contains(words, word), F.concat(done["spans"], F.array(span))).otherwise(done["spans"])
+        return F.struct((end + 1).alias("at"), found.alias("spans"))
+
+    found = F.aggregate(F.split(text, _SPACE, -1), start, add)["spans"]
+    return F.filter(found, lambda t: ~F.exists(spans, lambda s: (s["start"] < t["end"]) & (s["end"] > t["start"])))
 
 
-def mark_personal_data(docs: DataFrame, threshold: float = 0.9, least: int = 3, reach: int = 60) -> DataFrame:
+def mark_personal_data(docs: DataFrame, threshold: float = 0.9, least: int = 3) -> DataFrame:
     """``doc_id`` and ``spans`` (start, place, kind, end, value) of every whole text.
 
-    Besides the kinds of ``PATTERNS`` there are spans of the kind ``term``:
-    words near a value that disclose it.  A null text counts as empty; each
-    repeated row gets its own row and counts as one document.
+    Besides the kinds of ``PATTERNS`` there are spans of the kind ``term``: all
+    occurrences of words that disclose a value, in any text.  A null text counts
+    as empty; each repeated row gets its own row and counts as one document.
     """
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     docs = docs.withColumn("key", F.xxhash64("doc_id", "text"))
-    found = find_personal_data(docs, "key")
-    with_values = materialize(found.select("doc_id", "key", "spans", F.when(F.size("spans") > 0, F.col("text")).alias("text")), "personal-data")
-    near = materialize(_neighbours(with_values, reach), "words-near-values")
-    terms = near.join(disclosing_terms(docs, near, threshold, least), ["value", "term"])
-    span = F.struct("start", F.lit(len(PATTERNS)).alias("place"), F.lit(TERM).alias("kind"), "end", F.col("term").alias("value"))
-    terms = terms.groupBy("key").agg(F.collect_set(span).alias("terms"))
-    every = F.concat("spans", F.coalesce("terms", F.array().cast(SPAN)))
-    return with_values.join(terms, "key", "left").select("doc_id", F.array_sort(every).alias("spans"))
+    found = materialize(find_personal_data(docs, "key"), "personal-data")
+    total = found.count()
+    terms = F.explode(F.array_distinct(F.split(F.lower("text"), _SPACE + "+"))).alias("term")
+    of_term = found.select(terms).where("term <> ''").groupBy("term").agg(F.count("*").alias("n_term"))
+    of_term = materialize(of_term, "documents-of-terms")
+    disclosing = materialize(disclosing_terms(found, of_term, total, threshold, least), "disclosing-terms")
+    # There are at most a thousand times as many of these as an average text has words.
+    common = of_term.where(F.col("n_term") > total / 1000).select("term").join(disclosing, "term", "left_anti")
+    holding = materialize(_holding(found, disclosing, common), "texts-with-terms")
+    marked = F.when(F.col("words").isNotNull(), _places(F.col("text"), F.col("words"), F.col("spans"))).otherwise(F.array().cast(SPAN))
+    return found.join(holding, "key", "left").select("doc_id", F.array_sort(F.concat("spans", marked)).alias("spans"))
 
 
 def sanitise(text: Column, spans: Column) -> Column:
