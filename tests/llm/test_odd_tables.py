@@ -54,6 +54,18 @@ def test_pipeline_stages_keep_the_columns(spark, odd, empty):
     assert corpus_pipeline.run(spark, empty).count() == 0
 
 
+def test_rows_without_an_id_of_their_own_are_documents(spark, folder):
+    """Made-up texts and passwords; three rows have no id, two share one, and one is there twice."""
+    topics = ["river stone harbour light", "winter letter from a small town", "bread salt oven flour yeast", "copper wire bridge engine", "green field horse rain"]
+    rows = [(i, f"{topic} password = hunter{n}{n}") for n, (i, topic) in enumerate(zip([None, None, None, 5, 5], topics))]
+    rows[1] = (None, topics[1])
+    docs = spark.createDataFrame([*rows, rows[0]], "doc_id long, text string")
+    assert sorted(corpus_pipeline.drop_near_duplicates(spark, docs, folder).collect(), key=str) == sorted(rows, key=str)
+    clean = [(i, text.split(" password")[0] + " [secret]" * (" password" in text)) for i, text in rows]
+    blanked = corpus_pipeline.blank_secrets(spark, spark.createDataFrame(rows, docs.schema), folder).collect()
+    assert sorted(map(tuple, blanked), key=str) == sorted(clean, key=str)
+
+
 def test_unseen_documents_are_told_apart(spark, tmp_path):
     """Good texts are made of other words than poor ones, so unseen ones must be told apart."""
     docs, labels = [], []
