@@ -12,6 +12,7 @@ PER_DOCUMENT = [
     jobs.secrets,
     jobs.quality_scores,
     jobs.near_duplicate_groups,
+    jobs.similar_document_groups,
     jobs.language_mix,
     jobs.passages_removed,
     jobs.bytes_removed,

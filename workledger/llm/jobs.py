@@ -7,7 +7,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from workledger.llm import byte_bpe, byte_dedup, personal_data, pivot_search, secret_scans, simhash, source_mixing, substring_dedup, text_classifier
+from workledger.llm import (
+    byte_bpe,
+    byte_dedup,
+    filter_audit,
+    personal_data,
+    pivot_search,
+    secret_scans,
+    shingle_join,
+    simhash,
+    source_mixing,
+    spelling,
+    substring_dedup,
+    text_classifier,
+)
 from workledger.llm import quality_rules as rules
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
@@ -108,3 +121,19 @@ def personal_data_spans(spark: SparkSession, source: str) -> DataFrame:
     """Addresses, card and telephone numbers in every document, and words that disclose them."""
     found = personal_data.mark_personal_data(table(spark, source, "documents"))
     return with_span_digest(found, list(personal_data.PATTERNS))
+
+
+def similar_document_groups(spark: SparkSession, source: str) -> DataFrame:
+    """Number of word shingles and near-duplicate group, by shared shingles, of every document."""
+    return shingle_join.similar_documents(table(spark, source, "documents"))
+
+
+def filter_interactions(spark: SparkSession, source: str) -> DataFrame:
+    """What each of five filters removes per language, at every step of every order of the filters."""
+    judged = filter_audit.failed_filters(table(spark, source, "documents"))
+    return filter_audit.audit(filter_audit.survivors(judged, table(spark, source, "labels")))
+
+
+def spelling_variants(spark: SparkSession, source: str) -> DataFrame:
+    """Words of the documents and the commoner words that they are spelling variants of."""
+    return spelling.spelling_variants(table(spark, source, "documents"))
