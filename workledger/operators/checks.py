@@ -73,65 +73,57 @@ def check_not_null(db: Db) -> DataFrame:
     return _union(_spark(db), parts)
 
 
-def _stacked(parts: list[DataFrame]) -> DataFrame | None:
-    return reduce(DataFrame.unionByName, parts) if parts else None
+def _stacked(parts: list[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.unionByName, parts)
 
 
 def check_unique(db: Db) -> DataFrame:
     """Every row whose non-NULL key value occurs more than once in its table.
 
-    All keys of all tables are stacked as ``(table, column, value)`` and
-    counted in one aggregate, partial on the map side, so even a value
-    stored a huge number of times is reduced before the shuffle; only the
-    repeated values are joined back to the stacked keys.
+    Keys of one type are stacked over all tables and counted together, partly
+    before the shuffle, so a value stored a huge number of times is a few rows there.
+    The repeated values are written first: only with their size known can the
+    keys be searched for them without another shuffle.
     """
-    keys = _stacked(
-        [
-            df.where(F.col(col.name).isNotNull()).select(
-                F.lit(name).alias("table_name"),
-                F.lit(col.name).alias("column_name"),
-                F.col("id").cast("long").alias("row_id"),
-                F.col(col.name).cast("string").alias("value"),
-            )
-            for name, spec, df in _checked_tables(db)
-            for col in spec.columns
-            if col.unique
-        ]
-    )
-    if keys is None:
-        return _union(_spark(db), [])
-    group = ["table_name", "column_name", "value"]
-    repeated = keys.groupBy(*group).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).drop("_n")
-    return keys.join(repeated, group, "left_semi").select(
-        "table_name", "column_name", F.lit("unique").alias("rule"), "row_id", "value"
-    )
+    keys: dict[str, list[DataFrame]] = {}
+    for name, spec, df in _checked_tables(db):
+        for col in (c for c in spec.columns if c.unique):
+            key = [F.lit(name).alias("table_name"), F.lit(col.name).alias("column_name")]
+            row = [F.col("id").alias("row_id"), F.col(col.name).alias("value")]
+            keys.setdefault(col.dtype.simpleString(), []).append(df.where(F.col(col.name).isNotNull()).select(*key, *row))
+    found = []
+    for stacked in map(_stacked, keys.values()):
+        group = ["table_name", "column_name", "value"]
+        repeated = stacked.groupBy(*group).agg(F.count("*").alias("_n")).where("_n > 1").drop("_n")
+        rows = stacked.join(materialize(repeated, "repeated-keys"), group, "left_semi")
+        found.append(rows.select("table_name", "column_name", F.lit("unique").alias("rule"), "row_id", F.col("value").cast("string").alias("value")))
+    return _stacked(found) if found else _union(_spark(db), [])
 
 
 def check_foreign_keys(db: Db) -> DataFrame:
     """Non-NULL references without a parent row; an absent parent table is empty.
 
-    The distinct referenced values are anti-joined with the parent ids first
-    (a hot value is one row after the map-side distinct), and only the
-    missing values are semi-joined back to the referencing rows.
+    All references of a table are read in one scan and stacked over the tables.
+    Their distinct values are compared with the parents' ids in one join, and the
+    missing ones, written first as in :func:`check_unique`, are searched in a second scan.
     """
-    parts = []
+    references = []
     for name, spec, df in _checked_tables(db):
-        for col in spec.columns:
-            if col.references is None:
-                continue
-            refs = df.select("id", col.name).where(F.col(col.name).isNotNull())
-            parent = db.get(col.references)
-            if parent is None:
-                orphans = refs
-            else:
-                missing = (
-                    refs.select(col.name)
-                    .distinct()
-                    .join(parent.select(F.col("id").alias(col.name)), col.name, "left_anti")
-                )
-                orphans = refs.join(missing, col.name, "left_semi")
-            parts.append(orphans.select(*_violation(name, col.name, "foreign_key", F.col("id"), F.col(col.name))))
-    return _union(_spark(db), parts)
+        columns = [c for c in spec.columns if c.references]
+        if columns:
+            each = [F.struct(F.lit(c.name).alias("column_name"), F.lit(c.references).alias("parent"), F.col(c.name).alias("value")) for c in columns]
+            rows = df.select("id", F.explode(F.array(*each)).alias("_r")).where("_r.value is not null")
+            references.append(rows.select(F.lit(name).alias("table_name"), F.col("id").alias("row_id"), "_r.*"))
+    if not references:
+        return _union(_spark(db), [])
+    stacked = _stacked(references)
+    parents = {c.references for _, spec, _ in _checked_tables(db) for c in spec.columns if c.references} & set(db)
+    missing = stacked.select("parent", "value").distinct()
+    if parents:
+        ids = _stacked([db[name].select(F.lit(name).alias("parent"), F.col("id").alias("value")) for name in sorted(parents)])
+        missing = missing.join(ids, ["parent", "value"], "left_anti")
+    orphans = stacked.join(materialize(missing, "missing-parents"), ["parent", "value"], "left_semi")
+    return orphans.select("table_name", "column_name", F.lit("foreign_key").alias("rule"), "row_id", F.col("value").cast("string").alias("value"))
 
 
 def check_enums(db: Db) -> DataFrame:

@@ -49,8 +49,9 @@ def apply_defaults(df: DataFrame, table: str | Table) -> DataFrame:
 
 
 def empty_table(spark: SparkSession, table: str | Table) -> DataFrame:
+    """The declared columns without rows; the filter tells the planner so, which then drops joins with the table."""
     spec = ALL_TABLES[table] if isinstance(table, str) else table
-    return spark.createDataFrame([], spec.struct)
+    return spark.createDataFrame([], spec.struct).where(F.lit(False))
 
 
 def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
