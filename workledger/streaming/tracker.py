@@ -17,7 +17,7 @@ and the tracker's state lives in tables written per batch id below
   order, so disorder within the delay never changes the result;
 * ``v{batch}/open``: the running entry of each timeline;
 * ``v{batch}/created``: tasks created for unknown names so far;
-* ``v{batch}/totals``: seconds and entries per timeline and day;
+* ``v{batch}/totals``: seconds and entries per worker and day;
 * ``events/batch={batch}``: entries as they open and as they close;
 * ``dropped/batch={batch}``: commands not applied, with the reason.
 
@@ -84,10 +84,11 @@ def with_max_before(df: DataFrame, order: str, value: str, out: str, buckets: in
 
 
 class StreamTracker:
-    """``foreachBatch`` handler that turns a command stream into work entries per worker.
+    """``foreachBatch`` handler that turns a command stream into work entries.
 
-    Each ``worker_id`` is one timeline; name resolution and task creation
-    are shared by all workers.
+    By default each ``worker_id`` is one timeline; with ``by=()`` all workers share
+    one, and a command closes the open entry whoever opened it.  Name resolution
+    and task creation are shared by all timelines.
     """
 
     def __init__(
@@ -96,12 +97,13 @@ class StreamTracker:
         tasks: DataFrame,
         state: str,
         delay: dt.timedelta = dt.timedelta(hours=1),
+        by: tuple[str, ...] = TIMELINE,
     ):
         self.spark = spark
         self.tasks = tasks.select(*TASK_COLUMNS)
         self.state = state.rstrip("/")
         self.delay = delay
-        self.by = TIMELINE
+        self.by = by
         self._stored_max_task = None
 
     # State -----------------------------------------------------------------
@@ -177,7 +179,9 @@ class StreamTracker:
     def process(self, batch: DataFrame, batch_id: int, final: bool = False) -> None:
         """Apply one micro-batch as version ``batch_id``; with ``final`` every pending command is released."""
         st = self._load(batch_id)
-        by = list(self.by)
+        # Rows of one timeline agree on these columns.
+        line = [F.col(c).alias(f"_line_{c}") for c in self.by] or [F.lit(0).alias("_line")]
+        lines = [f"_line_{c}" for c in self.by] or ["_line"]
         delay_us = int(self.delay.total_seconds() * 1_000_000)
 
         rows = T.distinct_commands(batch.select(*COMMAND_COLUMNS))
@@ -213,31 +217,31 @@ class StreamTracker:
             refused = resolved.where(F.col("outcome") == T.REJECTED).select("seq", "reason")
             applied = resolved.where(F.col("outcome") != T.REJECTED).select(*COMMAND_COLUMNS)
 
-            firsts = applied.groupBy(*by).agg(F.min("ts").alias("_close_ts"))
-            prev_open = st["open"]
-            closing = prev_open.join(firsts, by, "inner").select(
-                *by, "seq", "task_name", F.to_date("ts").alias("date"), seconds_of_day("ts").alias("start"),
+            firsts = applied.select(*line, "ts").groupBy(*lines).agg(F.min("ts").alias("_close_ts"))
+            prev_open = st["open"].select("*", *line)
+            closing = prev_open.join(firsts, lines, "inner").select(
+                "worker_id", "seq", "task_name", F.to_date("ts").alias("date"), seconds_of_day("ts").alias("start"),
                 seconds_of_day("_close_ts").alias("stop"),
             )
-            still_open = prev_open.join(firsts, by, "left_anti")
+            still_open = prev_open.join(firsts, lines, "left_anti").drop(*lines)
             timeline = with_next_command(applied, self.by)
             opened = timeline.where(F.col("action") == T.START)
             opening = opened.select(
-                *by, "seq", "task_name", F.to_date("ts").alias("date"), seconds_of_day("ts").alias("start"),
+                "worker_id", "seq", "task_name", F.to_date("ts").alias("date"), seconds_of_day("ts").alias("start"),
                 seconds_of_day("_next_ts").alias("stop"),
             )
             open_now = still_open.unionByName(
-                opened.where(F.col("_next_ts").isNull()).select(*by, "seq", "task_name", "ts")
+                opened.where(F.col("_next_ts").isNull()).select("worker_id", "seq", "task_name", "ts")
             )
             events = closing.unionByName(opening)
             closed = events.where(F.col("stop").isNotNull())
-            delta = closed.groupBy(*by, "date").agg(
+            delta = closed.groupBy("worker_id", "date").agg(
                 F.sum(duration()).alias("total"), F.count(F.lit(1)).alias("entries")
             )
             totals = (
                 st["totals"]
                 .unionByName(delta)
-                .groupBy(*by, "date")
+                .groupBy("worker_id", "date")
                 .agg(F.sum("total").alias("total"), F.sum("entries").alias("entries"))
             )
             dropped = classified.where(F.col("_reason").isNotNull()).select(
@@ -301,7 +305,7 @@ class StreamTracker:
         return self._read(self._latest(), "open", OPEN_SCHEMA).withColumnRenamed("ts", "since")
 
     def day_totals(self) -> DataFrame:
-        """Seconds tracked and closed entries per timeline and day of the entry's start."""
+        """Seconds tracked and closed entries per worker and day of the entry's start."""
         return self._read(self._latest(), "totals", TOTALS_SCHEMA)
 
     def dropped(self) -> DataFrame:
