@@ -67,3 +67,18 @@ def contains_pattern(term: str) -> str:
         out.append(c)
         i += 1
     return "%" + "".join(out) + "%"
+
+
+# Exact decimal type for sums of money: 20 integer and 18 fractional digits.
+EXACT = "decimal(38,18)"
+
+
+def exact_sum(value: Column) -> Column:
+    """The sum of doubles as an aggregate that does not depend on the order of the rows.
+
+    Values are added as exact decimals and rounded to a double once.  Only where a
+    value or the sum has more than 20 digits before the point are they added as doubles.
+    """
+    exact = F.try_sum(value.try_cast(EXACT)).cast("double")
+    fits = F.count(value) == F.count(value.try_cast(EXACT))
+    return F.coalesce(F.when(fits, exact), F.sum(value))
