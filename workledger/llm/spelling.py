@@ -27,15 +27,20 @@ from workledger.llm.texts import in_parts, slices
 from workledger.session import materialize
 
 RUN = re.compile("[A-Za-zÀ-ÿ]+")
-TO_LOWER = {i: i + 32 for i in range(ord("A"), ord("Z") + 1)}
 # Letters by how often European languages use them, so that dealing them out in turn gives even parts.
 LETTERS = "eainrtsoldumchgpbvfkzwjyxq"
 PARTS = 4
+_PART_OF = {letter: i % PARTS for i, letter in enumerate(LETTERS)}
 CHANGED = 2
 SIGNATURES_PER_LENGTH = 2 * comb(PARTS, CHANGED)
 WORDS_AT_ONCE = 200_000
 
 
+def ascii_lower(text: str) -> str:
+    """The text with A to Z lower-cased, and nothing else."""
+    return text.encode().lower().decode()
+
+
 def word_counts(docs: DataFrame, shortest: int = 5, rarest: int = 3) -> DataFrame:
     """``word`` and ``n``, its occurrences in all whole texts, of words with enough letters and occurrences.
 
@@ -49,7 +54,7 @@ def word_counts(docs: DataFrame, shortest: int = 5, rarest: int = 3) -> DataFram
             for part in slices(batch):
                 for text in part.column(1).to_pylist():
                     for piece in in_parts(text):
-                        found.update(RUN.findall(piece.translate(TO_LOWER)))
+                        found.update(RUN.findall(ascii_lower(piece)))
                 if len(found) > WORDS_AT_ONCE:
                     yield _as_batch(found, shortest)
                     found.clear()
@@ -69,9 +74,8 @@ def letter_signatures(word: str) -> list[str]:
     """The letters of a word without those of two parts, for every choice of the two."""
     parts = [""] * PARTS
     for letter in sorted(word):
-        at = LETTERS.find(letter)
-        parts[(at if at >= 0 else ord(letter)) % PARTS] += letter
-    return ["|".join(p for i, p in enumerate(parts) if i not in out) + f"/{out}" for out in combinations(range(PARTS), CHANGED)]
+        parts[_PART_OF.get(letter, ord(letter) % PARTS)] += letter
+    return ["|".join(["-" if i in out else parts[i] for i in range(PARTS)]) for out in combinations(range(PARTS), CHANGED)]
 
 
 def signatures(word: str) -> list[int]:
@@ -100,10 +104,11 @@ def near_words(words: DataFrame) -> DataFrame:
     """``a`` and ``b`` for all pairs of distinct words that differ by one inserted, deleted or replaced letter, both ways round."""
     keys = words.select("word", F.posexplode(_signatures("word")).alias("at", "key"))
     keys = keys.select("key", "word", (F.col("at") < SIGNATURES_PER_LENGTH).alias("shorter"))
-    a = keys.where("shorter").select("key", F.col("word").alias("a"))
-    b = keys.select("key", F.col("word").alias("b"), "shorter")
-    found = a.join(b, "key").where((~F.col("shorter") | (F.col("a") < F.col("b"))) & (F.levenshtein("a", "b", 1) == 1))
-    found = found.select("a", "b").distinct()
+    a, b = keys.alias("a"), keys.alias("b")  # both sides are the same, so that they are shuffled once
+    roles = F.col("a.shorter") & (~F.col("b.shorter") | (F.col("a.word") < F.col("b.word")))
+    near = F.levenshtein("a.word", "b.word", 1) == 1
+    found = a.join(b, (F.col("a.key") == F.col("b.key")) & F.when(roles, near).otherwise(False))
+    found = found.select(F.col("a.word").alias("a"), F.col("b.word").alias("b")).distinct()
     return found.union(found.select(F.col("b").alias("a"), F.col("a").alias("b")))
 
 
