@@ -7,8 +7,9 @@ once per worker process and then found in a cache.
 from __future__ import annotations
 
 import base64
+import hashlib
 import heapq
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -87,6 +88,24 @@ def _in_groups(texts: list[str]) -> Iterator[list[str]]:
         yield group
 
 
+def _encoder(ranks: dict[bytes, int], path: str) -> Callable[[list[str]], Iterator[np.ndarray]]:
+    """A function that yields the ids of each text."""
+    cache = _caches.setdefault(path, {})
+
+    def ids_of(pieces: list[str]) -> np.ndarray:
+        if len(cache) > CACHED_PIECES:
+            cache.clear()
+        for piece in set(pieces).difference(cache):
+            cache[piece] = np.array(merge(piece.encode(), ranks), np.int32).tobytes()
+        return np.frombuffer(b"".join(map(cache.__getitem__, pieces)), np.int32)
+
+    def work(texts: list[str]) -> Iterator[np.ndarray]:
+        for group in _in_groups(texts):
+            yield from map(ids_of, split_texts(group))
+
+    return work
+
+
 def encode(docs: DataFrame, path: str) -> DataFrame:
     """``doc_id``, ``ids`` and ``offsets`` of every whole text.
 
@@ -99,29 +118,45 @@ def encode(docs: DataFrame, path: str) -> DataFrame:
 
     def start():
         ranks = known.value
-        cache = _caches.setdefault(path, {})
+        ids_of_texts = _encoder(ranks, path)
         length = np.zeros(max(ranks.values()) + 1, np.int32)
         length[list(ranks.values())] = [len(t) for t in ranks]
 
-        def ids_of(pieces: list[str]) -> np.ndarray:
-            if len(cache) > CACHED_PIECES:
-                cache.clear()
-            for piece in set(pieces).difference(cache):
-                cache[piece] = np.array(merge(piece.encode(), ranks), np.int32).tobytes()
-            return np.frombuffer(b"".join(map(cache.__getitem__, pieces)), np.int32)
-
         def work(texts: list[str]):
-            for group in _in_groups(texts):
-                for pieces in split_texts(group):
-                    ids = ids_of(pieces)
-                    ends = np.cumsum(length[ids], dtype=np.int32)
-                    yield ids, ends - length[ids]
+            for ids in ids_of_texts(texts):
+                ends = np.cumsum(length[ids], dtype=np.int32)
+                yield ids, ends - length[ids]
 
         return work
 
     return map_texts(docs, "ids array<int>, offsets array<int>", start)
 
 
+def round_trip(docs: DataFrame, path: str) -> DataFrame:
+    """``doc_id``, ``n_tokens``, ``ids_sha256`` and ``decoded_sha256`` of every whole text.
+
+    Each text is encoded and its ids decoded again in one step, so that
+    neither ids nor decoded bytes leave the Python worker.  The digests are of
+    the ids as little-endian unsigned 32-bit integers and of the decoded bytes.
+    """
+    known = docs.sparkSession.sparkContext.broadcast(read_ranks(path))
+
+    def start():
+        ids_of_texts = _encoder(known.value, path)
+        tokens = {rank: token for token, rank in known.value.items()}
+
+        def work(texts: list[str]):
+            for ids in ids_of_texts(texts):
+                decoded = hashlib.sha256()
+                for at in range(0, len(ids), CHARACTERS_AT_ONCE):
+                    decoded.update(b"".join(map(tokens.__getitem__, ids[at : at + CHARACTERS_AT_ONCE].tolist())))
+                yield len(ids), hashlib.sha256(ids.astype("<u4", copy=False)).hexdigest(), decoded.hexdigest()
+
+        return work
+
+    return map_texts(docs, "n_tokens long, ids_sha256 string, decoded_sha256 string", start)
+
+
 def decode(ids: Column, path: str) -> Column:
     """The bytes that a column of id arrays stands for."""
     tokens = {rank: token for token, rank in read_ranks(path).items()}

@@ -49,13 +49,7 @@ def token_digests(spark: SparkSession, source: str) -> DataFrame:
 
 
 def digests_of_tokens(docs: DataFrame) -> DataFrame:
-    tokens = byte_bpe.encode(docs, vocabulary_path())
-    return tokens.select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(byte_bpe.packed("ids"), 256).alias("ids_sha256"),
-        F.sha2(byte_bpe.decode(F.col("ids"), vocabulary_path()), 256).alias("decoded_sha256"),
-    )
+    return byte_bpe.round_trip(docs, vocabulary_path())
 
 
 def secrets(spark: SparkSession, source: str) -> DataFrame:
