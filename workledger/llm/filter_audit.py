@@ -31,6 +31,8 @@ MOST_CAPITALS_PERCENT = 10
 MARKUP = b"#$%&*|"
 CAPITALS = bytes(range(ord("A"), ord("Z") + 1))
 PARTS_AT_ONCE = 10_000
+# Copies of one text are spread over this many tasks where they meet its first document.
+SPREAD = 16
 
 
 def failed_by_text(text: str) -> int:
@@ -66,8 +68,10 @@ def failed_filters(docs: DataFrame, part: str = "lang") -> DataFrame:
     judged = map_texts(rows, "failed int, digest binary", start).select("doc_id.*", "failed", "digest")
     judged = materialize(judged, "judged-texts")
     first = judged.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
+    first = first.select("digest", "first", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))).alias("part_of_copies"))
+    judged = judged.withColumn("part_of_copies", F.pmod(F.hash("doc_id"), F.lit(SPREAD)))
     copy = F.coalesce(F.col("doc_id") > F.col("first"), F.lit(False)).cast("int") * (1 << FILTERS.index("E"))
-    return judged.join(first, "digest", "left").select("doc_id", "part", (F.col("failed") + copy).alias("failed"))
+    return judged.join(first, ["digest", "part_of_copies"], "left").select("doc_id", "part", (F.col("failed") + copy).alias("failed"))
 
 
 def survival_word(failed: int) -> int:
