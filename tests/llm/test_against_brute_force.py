@@ -8,6 +8,7 @@ import os
 import random
 import re
 import struct
+import time
 
 import numpy as np
 import pytest
@@ -196,3 +197,15 @@ def test_greatest_inner_products(spark, tmp_path, rows):
         expected |= {(query, rank, i, -score) for rank, (score, i) in enumerate(scores[:5], 1)}
     found = jobs.top_neighbours(spark, str(tmp_path)).select("query_id", "rank", "vec_id", "score").collect()
     assert sorted(map(tuple, found)) == sorted(expected)
+
+
+def test_a_text_with_thousands_of_addresses(spark):
+    """Made-up logs, one of them stored three times: time grows with the number of addresses, not with its square."""
+    log = lambda start, n: " ".join(f"host{i} 10.{i >> 16}.{i >> 8 & 255}.{i & 255}" for i in range(start, start + n))
+    texts = [log(0, 20_000)] + [log(30_000, 2_000)] * 3 + ["nothing of note"] * 96
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    began = time.monotonic()
+    counts = F.size(F.filter("spans", lambda s: s["kind"] == "ip")), F.size(F.filter("spans", lambda s: s["kind"] == "term"))
+    found = by_id(personal_data.mark_personal_data(docs).select("doc_id", *counts))
+    assert time.monotonic() - began < 60
+    assert found == {0: (20_000, 0)} | dict.fromkeys((1, 2, 3), (2_000, 2_000)) | dict.fromkeys(range(4, 100), (0, 0))

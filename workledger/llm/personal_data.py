@@ -19,6 +19,8 @@ those of the plain patterns.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,6 +33,7 @@ PATTERNS = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 TERM = "term"
+BLANK = "\0"
 SPAN = "array<struct<start: int, place: int, kind: string, end: int, value: string>>"
 _SPACE = r"[\x20\x09-\x0D]"
 _UP_TO_255 = r"0*(25[0-5]|2[0-4][0-9]|1?[0-9]{1,2})"
@@ -58,19 +61,39 @@ def _valid(kind: str, match: Column) -> Column:
     }[kind]
 
 
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once however often it is used, also within a loop."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
+def _walk(steps: Column, add: Callable[[Column, Column], Column], block: int = 100) -> Column:
+    """The spans that ``add`` collects along ``steps``, from a struct of the place ``at`` and the ``spans`` so far.
+
+    Adding to an array copies it, so spans are collected in blocks first.
+    """
+    state = lambda at, spans: F.struct(at.alias("at"), spans.alias("spans"))
+    starts = lambda every: F.sequence(F.lit(1), F.greatest(F.size(every), F.lit(1)), F.lit(block))
+    blocks = _with(steps, lambda every: F.transform(starts(every), lambda i: F.slice(every, i, block)))
+
+    def add_block(done: Column, part: Column) -> Column:
+        added = F.aggregate(part, state(done["at"], F.array().cast(SPAN)), add)
+        return _with(added, lambda new: state(new["at"], F.concat(done["spans"], F.array(new["spans"]))))
+
+    return F.flatten(F.aggregate(blocks, state(F.lit(0), F.array().cast(f"array<{SPAN}>")), add_block)["spans"])
+
+
 def _spans(text: Column, matches: Column, kind: str, pattern: str, place: int) -> Column:
     """Where the matches lie: between the pieces that are left when the text is split at them."""
-    pieces = F.split(text, pattern, -1)
-    none = F.struct(F.lit(0).alias("at"), F.array().cast(SPAN).alias("spans"))
+    # The last piece has no match after it.
+    steps = F.zip_with(F.split(text, pattern, -1), matches, lambda piece, match: F.struct(F.length(piece).alias("skipped"), match.alias("match")))
 
-    def add(done: Column, i: Column) -> Column:
-        match = F.element_at(matches, i)
-        start = done["at"] + F.length(F.element_at(pieces, i))
+    def add(done: Column, step: Column) -> Column:
+        match, start = step["match"], done["at"] + step["skipped"]
         end = start + F.length(match)
         span = F.struct(start.alias("start"), F.lit(place).alias("place"), F.lit(kind).alias("kind"), end.alias("end"), match.alias("value"))
         return F.struct(end.alias("at"), F.concat(done["spans"], F.array(span)).alias("spans"))
 
-    found = F.aggregate(F.sequence(F.lit(1), F.size(matches)), none, add)["spans"]
+    found = _walk(F.filter(steps, lambda step: step["match"].isNotNull()), add)
     return F.when(F.size(matches) > 0, F.filter(found, lambda s: _valid(kind, s["value"]))).otherwise(F.array().cast(SPAN))
 
 
@@ -83,19 +106,26 @@ def find_personal_data(docs: DataFrame, *keep: str) -> DataFrame:
     return found.select("doc_id", "text", *keep, F.array_sort(F.concat(*spans)).alias("spans"))
 
 
-def _words_beside(text: Column, spans: Column) -> Column:
+def _blanked(text: Column) -> Column:
+    """The text with each character of whatever looks like a value replaced by BLANK, so that places stay."""
+    pattern = "|".join(PATTERNS.values())
+    blank = lambda piece, match: F.concat(piece, F.repeat(F.lit(BLANK), F.coalesce(F.length(match), F.lit(0))))
+    return F.array_join(F.zip_with(F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), blank), "")
+
+
+def _words_beside(text: Column) -> Column:
     """The distinct lower-case words of a text that have no part in a value."""
-    # Spaces of all kinds become blanks, so that a line feed can stand for a value.
-    plain = F.regexp_replace(text, _SPACE, " ")
-    start = F.struct(F.lit("").alias("text"), F.lit(0).alias("upto"))
+    words = F.array_distinct(F.split(F.lower(_blanked(text)), _SPACE + "+"))
+    return F.filter(words, lambda w: (w != "") & ~F.contains(w, F.lit(BLANK)))
 
-    def blank(done: Column, span: Column) -> Column:
-        between = F.substring(plain, done["upto"] + 1, F.greatest(span["start"] - done["upto"], F.lit(0)))
-        return F.struct(F.concat(done["text"], between, F.lit("\n")).alias("text"), F.greatest(done["upto"], span["end"]).alias("upto"))
 
-    rest = lambda done: F.concat(done["text"], F.substring(plain, done["upto"] + 1, F.length(plain)))
-    words = F.array_distinct(F.split(F.lower(F.aggregate(spans, start, blank, rest)), " +"))
-    return F.filter(words, lambda w: (w != "") & ~F.contains(w, F.lit("\n")))
+def _by_documents(rows: DataFrame, name: str, least: int) -> DataFrame:
+    """For each ``name`` in at least ``least`` documents a hash of all their keys: equal for names that always go together."""
+    key = F.xxhash64("key")
+    # Sums of halves cannot overflow.
+    halves = (F.sum(F.shiftright(key, 32)), F.sum(key.bitwiseAND(0xFFFFFFFF)))
+    counted = rows.groupBy(name).agg(F.count("*").alias("n"), *(half.alias(f"_{i}") for i, half in enumerate(halves)))
+    return counted.where(F.col("n") >= least).select(name, "n", F.xxhash64("n", "_0", "_1").alias("documents"))
 
 
 def disclosing_terms(found: DataFrame, of_term: DataFrame, total: int, threshold: float, least: int) -> DataFrame:
@@ -103,17 +133,27 @@ def disclosing_terms(found: DataFrame, of_term: DataFrame, total: int, threshold
 
     A pair has to be seen in ``least`` documents; fewer are no evidence.
     ``of_term`` has the number of documents ``n_term`` with each term.
+    Values that occur in the same documents are judged as one, and so are words.
+    Thousands of addresses in copies of one log therefore make a single pair with
+    its words, not one for each address and word.
     """
     names = F.array_distinct(F.transform("spans", lambda s: F.concat_ws(":", s["kind"], F.lower(s["value"]))))
     holders = found.where(F.size("spans") > 0)
-    pairs = holders.select(_words_beside(F.col("text"), F.col("spans")).alias("terms"), F.explode(names).alias("value"))
-    together = pairs.select("value", F.explode("terms").alias("term")).groupBy("value", "term").agg(F.count("*").alias("n_both"))
-    together = materialize(together.where(F.col("n_both") >= least), "seen-together")
-    of_value = holders.select(F.explode(names).alias("value")).groupBy("value").agg(F.count("*").alias("n_value"))
-    known = together.join(of_value.where(F.col("n_value") >= least), "value").join(of_term, "term")
+    values = holders.select("key", F.explode(names).alias("value"))
+    terms = materialize(holders.select("key", F.explode(_words_beside(F.col("text"))).alias("term")), "words-beside-values")
+    of_value = _by_documents(values, "value", least).withColumnsRenamed({"n": "n_value", "documents": "value_in"})
+    beside = _by_documents(terms, "term", least).join(of_term, "term")
+    beside = materialize(beside.select("term", "n_term", F.xxhash64("documents", "n_term").alias("term_in")), "words-by-documents")
     information = F.log(F.lit(total) / F.col("n_value"))
+    # A pair is in no more documents than the rarer of the two, so this bounds what they can share.
+    most = F.log(F.lit(total) / F.greatest("n_value", "n_term"))
+    values = values.join(of_value, "value").select("key", "value_in", "n_value").distinct()
+    classes = terms.join(beside, "term").select("key", "term_in", "n_term").distinct()
+    pairs = values.join(classes, "key").where((information > 0) & (most >= threshold * information))
+    together = pairs.groupBy("value_in", "n_value", "term_in", "n_term").agg(F.count("*").alias("n_both"))
     shared = F.log(F.lit(total) * F.col("n_both") / (F.col("n_value") * F.col("n_term")))
-    return known.where((information > 0) & (shared >= threshold * information)).select("term").distinct()
+    telling = together.where((F.col("n_both") >= least) & (shared >= threshold * information))
+    return beside.join(telling, "term_in", "left_semi").select("term")
 
 
 def _holding(found: DataFrame, terms: DataFrame, common: DataFrame) -> DataFrame:
@@ -126,9 +166,8 @@ def _holding(found: DataFrame, terms: DataFrame, common: DataFrame) -> DataFrame
     return words.join(terms, "term").groupBy("key").agg(F.collect_set("word").alias("words"))
 
 
-def _places(text: Column, words: Column, spans: Column) -> Column:
-    """Spans of all places where one of ``words`` stands in the text outside of ``spans``."""
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(SPAN).alias("spans"))
+def _places(text: Column, words: Column) -> Column:
+    """Spans of all places where one of ``words`` stands in the text outside of values."""
 
     def add(done: Column, word: Column) -> Column:
         end = done["at"] + F.length(word)
@@ -136,8 +175,7 @@ def _places(text: Column, words: Column, spans: Column) -> Column:
         found = F.when(F.array_contains(words, word), F.concat(done["spans"], F.array(span))).otherwise(done["spans"])
         return F.struct((end + 1).alias("at"), found.alias("spans"))
 
-    found = F.aggregate(F.split(text, _SPACE, -1), start, add)["spans"]
-    return F.filter(found, lambda t: ~F.exists(spans, lambda s: (s["start"] < t["end"]) & (s["end"] > t["start"])))
+    return _walk(F.split(_blanked(text), _SPACE, -1), add)
 
 
 def mark_personal_data(docs: DataFrame, threshold: float = 0.9, least: int = 3) -> DataFrame:
@@ -148,7 +186,7 @@ def mark_personal_data(docs: DataFrame, threshold: float = 0.9, least: int = 3)
     as empty; each repeated row gets its own row and counts as one document.
     """
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    docs = docs.withColumn("key", F.xxhash64("doc_id", "text"))
+    docs = docs.withColumn("key", F.monotonically_increasing_id())
     found = materialize(find_personal_data(docs, "key"), "personal-data")
     total = found.count()
     terms = F.explode(F.array_distinct(F.split(F.lower("text"), _SPACE + "+"))).alias("term")
@@ -158,7 +196,7 @@ def mark_personal_data(docs: DataFrame, threshold: float = 0.9, least: int = 3)
     # There are at most a thousand times as many of these as an average text has words.
     common = of_term.where(F.col("n_term") > total / 1000).select("term").join(disclosing, "term", "left_anti")
     holding = materialize(_holding(found, disclosing, common), "texts-with-terms")
-    marked = F.when(F.col("words").isNotNull(), _places(F.col("text"), F.col("words"), F.col("spans"))).otherwise(F.array().cast(SPAN))
+    marked = F.when(F.col("words").isNotNull(), _places(F.col("text"), F.col("words"))).otherwise(F.array().cast(SPAN))
     return found.join(holding, "key", "left").select("doc_id", F.array_sort(F.concat("spans", marked)).alias("spans"))
 
 
