@@ -46,13 +46,13 @@ def map_texts(docs: DataFrame, columns: str, start: Callable[[], Callable[[list[
     return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).mapInArrow(run, schema)
 
 
-def slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """Parts of a batch of ids and texts: at most ``ROWS_AT_ONCE`` rows and about ``BYTES_AT_ONCE`` bytes, but a row at least."""
+def slices(batch: pa.RecordBatch, rows: int = ROWS_AT_ONCE) -> Iterator[pa.RecordBatch]:
+    """Parts of a batch of ids and texts: at most ``rows`` rows and about ``BYTES_AT_ONCE`` bytes, but a row at least."""
     ends = np.cumsum(pc.binary_length(batch.column(1)).to_numpy(zero_copy_only=False), dtype=np.int64)
     at = 0
     while at < len(batch):
         before = ends[at - 1] if at else 0
-        end = min(at + ROWS_AT_ONCE, max(at + 1, int(np.searchsorted(ends, before + BYTES_AT_ONCE, "right"))))
+        end = min(at + rows, max(at + 1, int(np.searchsorted(ends, before + BYTES_AT_ONCE, "right"))))
         yield batch.slice(at, end - at)
         at = end
 
