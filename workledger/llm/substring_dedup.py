@@ -16,6 +16,7 @@ document, and no document meets passages that it cannot contain.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import accumulate, compress
 
 import ahocorasick
 import numpy as np
@@ -144,15 +145,16 @@ def recurring_passages(docs: DataFrame, shards: DataFrame, window: int) -> DataF
     return found.where(later | again).select(*columns).union(windows.where(later).select(*columns))
 
 
-def _automaton(texts: list[tuple], passages: list[dict], window: int) -> ahocorasick.Automaton:
-    """Finds passages, given by their places in ``texts``; each yields its length and first place."""
-    automaton = ahocorasick.Automaton(ahocorasick.STORE_ANY, ahocorasick.KEY_SEQUENCE)
-    for passage in passages:
-        place, first = passage["place"], (passage["first"]["doc_id"], passage["first"]["start"])
+def _automaton(texts: list[tuple], row: dict, window: int) -> ahocorasick.Automaton:
+    """Finds the passages of a shard, given by their ``places`` in ``texts``; each yields its length and first place."""
+    found = {}
+    for place, *first in zip(row["places"], row["first_ids"], row["first_starts"], strict=True):
         start, size = place >> 8 & 0xFFFFFFFF, (place & _SIZE) + window - 1
-        words = texts[place >> 40][start : start + size]
-        known = automaton.get(words, None)
-        automaton.add_word(words, min(known, (size, first)) if known else (size, first))
+        words, value = texts[place >> 40][start : start + size], (size, *first)
+        found[words] = min(found.get(words, value), value)
+    automaton = ahocorasick.Automaton(ahocorasick.STORE_ANY, ahocorasick.KEY_SEQUENCE)
+    for words, value in found.items():
+        automaton.add_word(words, value)
     automaton.make_automaton()
     return automaton
 
@@ -168,23 +170,28 @@ def remove_repeated_passages(docs: DataFrame, words: int = 20) -> DataFrame:
     copies of one document: none repeats another, and they lose the same places.
     """
     shards = materialize(_shards(docs), "shards-of-texts")
-    passages = recurring_passages(docs, shards, words).groupBy("shard").agg(F.collect_list(F.struct("place", "first")).alias("passages"))
+    passages = recurring_passages(docs, shards, words)
+    # Lists of plain numbers reach Python much faster than lists of structs.
+    found = passages.groupBy("shard").agg(F.collect_list(F.struct("place", "first")).alias("found"))
+    lists = {"places": "found.place", "first_ids": "found.first.doc_id", "first_starts": "found.first.start"}
+    listed = found.select("shard", *(F.expr(of).alias(name) for name, of in lists.items()))
 
     def work(row: dict) -> tuple:
         split, numbers = [text.split() for text in _texts(row)], {}
         texts = [tuple([numbers.setdefault(word, len(numbers)) for word in text]) for text in split]
-        automaton = _automaton(texts, row["passages"], words) if row["passages"] else None
+        automaton = _automaton(texts, row, words) if row["places"] else None
         removed, kept = [], []
         for doc_id, own, text in zip(row["ids"], split, texts):
-            change = np.zeros(len(text) + 1, np.int64)
+            change = [0] * (len(text) + 1)
             if automaton and doc_id is not None and len(text) >= words:
-                for last, (size, first) in automaton.iter(text):
-                    if first < (doc_id, last + 1 - size):
-                        change[last + 1 - size] += 1
+                for last, (size, first_id, first_start) in automaton.iter(text):
+                    start = last + 1 - size
+                    if first_id < doc_id or (first_id == doc_id and first_start < start):
+                        change[start] += 1
                         change[last + 1] -= 1
-            gone = np.cumsum(change[:-1]) > 0
-            removed.append(int(gone.sum()))
-            kept.append(b" ".join([word for word, out in zip(own, gone.tolist()) if not out]).decode())
+            stays = [depth == 0 for depth in accumulate(change[:-1])]
+            removed.append(stays.count(False))
+            kept.append(b" ".join(compress(own, stays)).decode())
         return row["ids"], [len(text) for text in texts], removed, kept
 
-    return _map_shards(shards.join(passages, "shard", "left"), _schema(docs, "n_words long, n_removed long, kept string"), work)
+    return _map_shards(shards.join(listed, "shard", "left"), _schema(docs, "n_words long, n_removed long, kept string"), work)
