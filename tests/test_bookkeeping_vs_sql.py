@@ -3,7 +3,7 @@
 import pytest
 
 from tests.conftest import assert_same_rows, data_dir, duck_over, rows_of
-from workledger.operators import invoices_sql, rates_sql, work_sql
+from workledger.operators import invoices_sql, parties_sql, rates_sql, work_sql
 from workledger.plans import bookkeeping as jobs
 from workledger.sources.tables import load_tables, table_path
 
@@ -17,6 +17,7 @@ CASES = [
     (jobs.allocate_payments, invoices_sql.PAYMENT_SHARES),
     (jobs.partner_statements, invoices_sql.STATEMENT_LINES),
     (jobs.merge_duplicate_tasks, work_sql.MERGED_TASKS),
+    (jobs.merge_duplicate_parties, parties_sql.PARTY_OF_EACH_RECORD),
 ]
 
 
@@ -61,3 +62,18 @@ def test_second_run_finds_the_same(spark, tmp_path, job, changed):
 def test_second_run_finds_nothing(spark, tmp_path, job, changed):
     found, again = run_twice(spark, job, tmp_path, changed)
     assert found and not again
+
+
+def test_parties_are_merged_through_chains(spark, tmp_path):
+    # Made-up parties: 1, 4 and 9 are linked through 4; blanks and missing numbers link nothing.
+    parties = [(4, "b", "12 ab", "cz 1", None), (1, "a", "12AB", None, False), (9, "c", " ", "CZ1", True), (2, "a", " ", "", None), (3, "a", None, "", None)]
+    schema = "id long, name string, identification_number string, vat string, me boolean"
+    spark.createDataFrame(parties, schema).write.parquet(table_path(str(tmp_path / "in"), "trade_subjects"))
+    payments = spark.createDataFrame([(1, 9, 4), (2, 2, 77)], "id long, sender_id long, receiver_id long")
+    payments.write.parquet(table_path(str(tmp_path / "in"), "payments"))
+    first, second = str(tmp_path / "first"), str(tmp_path / "second")
+    assert rows_of(jobs.merge_duplicate_parties(spark, str(tmp_path / "in"), first)) == [(1, 1), (2, 2), (3, 3), (4, 1), (9, 1)]
+    written = load_tables(spark, first, ["trade_subjects", "payments"])
+    assert rows_of(written["trade_subjects"].select("id", "identification_number", "me")) == [(1, "12AB", True), (2, " ", None), (3, None, None)]
+    assert rows_of(written["payments"].select("id", "sender_id", "receiver_id")) == [(1, 1, 1), (2, 2, 77)]
+    assert rows_of(jobs.merge_duplicate_parties(spark, first, second)) == [(1, 1), (2, 2), (3, 3)]

@@ -168,3 +168,23 @@ def test_smaller_seq_in_a_later_file_is_applied_or_recorded(spark, tmp_path):
     entries, dropped, _ = _outcome_after_each_delivery(spark, tmp_path, first, second)
     want, _ = expected([], first + second[:1])
     assert (entries, dropped) == (_entry_rows(want), {7: "late"})
+
+
+def test_forgotten_entries_are_reported_once_before_their_stop(spark, tmp_path):
+    tasks = spark.createDataFrame([], "id long, project_id long, name string, link string, task_type_id long")
+
+    def reports_after(part, *rows):
+        # Made-up commands: seq, day, hour, action, worker.
+        rows = [{"seq": s, "ts": dt.datetime(2024, 5, d, h), "action": a, "task_name": "", "worker_id": w} for s, d, h, a, w in rows]
+        deliver(rows, tmp_path / "landing", parts=1, first=part)
+        tracker = StreamTracker(spark, tasks, str(tmp_path / "state"), limit=dt.timedelta(hours=12))
+        run(spark, tracker, tmp_path / "landing", tmp_path / "chk", finish=True)
+        return sorted((r.worker_id, r.seq, r.task_name, r.started.day) for r in tracker.forgotten().collect())
+
+    # Worker 1 is still running after 13 hours, but a stop may yet arrive.
+    assert reports_after(0, (1, 6, 8, "start", 1), (2, 6, 21, "start", 2)) == []
+    first = [(1, 1, None, 6)]
+    assert reports_after(1, (3, 6, 22, "stop", 2)) == first
+    # The stop of worker 1 repeats no report; worker 3 is stopped after 12 hours exactly, worker 4 an hour later.
+    late_stops = [(4, 7, 8, "stop", 1), (5, 7, 8, "start", 3), (6, 7, 8, "start", 4), (7, 7, 20, "stop", 3), (8, 7, 21, "stop", 4), (9, 9, 0, "stop", 2)]
+    assert reports_after(2, *late_stops) == first + [(4, 6, None, 7)]

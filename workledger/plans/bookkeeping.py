@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from workledger.operators import ids, invoices, rates, work
+from workledger.operators import ids, invoices, parties, rates, work
 from workledger.session import checkpoint_root, materialize, new_scratch_dir
 from workledger.sources import sinks
 from workledger.sources.tables import load_tables
@@ -106,3 +106,13 @@ def merge_duplicate_tasks(spark: SparkSession, source: str, target: str | None =
     for name, df in work.with_tasks_merged(db, merged).items():
         sinks.write_table(df, target, name)
     return work.with_entry_counts(db, merged)
+
+
+def merge_duplicate_parties(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Merge parties that share a company or VAT number; write ``trade_subjects`` with one row per party and all tables that refer to them."""
+    db = load_tables(spark, source, ["trade_subjects", *parties.REFERRING_TABLES])
+    target = _target(spark, target)
+    merged = materialize(parties.merged_parties(db), "merged-parties")
+    for name, df in parties.with_parties_merged(db, merged).items():
+        sinks.write_table(df, target, name)
+    return parties.with_party_ids(db, merged)

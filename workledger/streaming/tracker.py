@@ -20,6 +20,7 @@ and the tracker's state lives in tables written per batch id below
 * ``v{batch}/totals``: seconds and entries per worker and day;
 * ``events/batch={batch}``: entries as they open and as they close;
 * ``dropped/batch={batch}``: commands not applied, with the reason.
+* ``forgotten/batch={batch}``: entries found to run longer than ``limit``, if one is set;
 
 * ``handled/batch={batch}``: the ``seq`` of every command seen, so that a
   repeated delivery is recognised, and a command that comes after ones with
@@ -56,6 +57,7 @@ EVENT_SCHEMA = "worker_id long, seq long, task_name string, date date, start int
 OPEN_SCHEMA = "worker_id long, seq long, task_name string, ts timestamp_ntz"
 TOTALS_SCHEMA = "worker_id long, date date, total long, entries long"
 DROPPED_SCHEMA = "seq long, reason string"
+FORGOTTEN_SCHEMA = "worker_id long, seq long, task_name string, started timestamp_ntz"
 META_SCHEMA = "max_seq long, max_ts timestamp_ntz, max_task_id long"
 LATE = "late"
 OF_STREAM = "batch_id % 2 = 0"
@@ -89,6 +91,10 @@ class StreamTracker:
     By default each ``worker_id`` is one timeline; with ``by=()`` all workers share
     one, and a command closes the open entry whoever opened it.  Name resolution
     and task creation are shared by all timelines.
+
+    With ``limit`` the tracker also reports work that someone forgot to stop: an
+    entry is reported once, by the first batch after which no command can
+    arrive any more that would have ended it within ``limit``.
     """
 
     def __init__(
@@ -98,12 +104,14 @@ class StreamTracker:
         state: str,
         delay: dt.timedelta = dt.timedelta(hours=1),
         by: tuple[str, ...] = TIMELINE,
+        limit: dt.timedelta | None = None,
     ):
         self.spark = spark
         self.tasks = tasks.select(*TASK_COLUMNS)
         self.state = state.rstrip("/")
         self.delay = delay
         self.by = by
+        self.limit = limit
         self._stored_max_task = None
 
     # State -----------------------------------------------------------------
@@ -176,6 +184,24 @@ class StreamTracker:
         earlier = self._valid_batches(handled.where((F.col("batch") < version) & (F.col("seq") >= first)))
         return rows.join(earlier.select("seq"), "seq", "left_anti")
 
+    def _overdue(self, max_ts: dt.datetime | None):
+        """Whether an entry's ``limit`` had passed, and the delay after it, when ``max_ts`` was the greatest time seen."""
+        if max_ts is None:
+            return F.lit(False)
+        return F.col("ts") < F.lit(max_ts - self.limit - self.delay).cast("timestamp_ntz")
+
+    def _forgotten(self, running: DataFrame, opened: DataFrame, earlier: dt.datetime | None, now: dt.datetime | None) -> DataFrame:
+        """Entries newly known to have run longer than ``limit``.
+
+        ``running`` were open before this batch, so those overdue at the ``earlier`` greatest time are reported already.
+        """
+        limit_us = int(self.limit.total_seconds() * 1_000_000)
+        too_long = F.col("_next_ts").isNull() | (F.col("_next_ts") > F.col("ts") + F.expr(f"INTERVAL {limit_us} MICROSECONDS"))
+        columns = ["worker_id", "seq", "task_name", "ts", "_next_ts"]
+        entries = running.where(~self._overdue(earlier)).select(*columns).unionByName(opened.select(*columns))
+        found = entries.where(self._overdue(now) & too_long)
+        return found.select("worker_id", "seq", F.nullif("task_name", F.lit("")).alias("task_name"), F.col("ts").alias("started"))
+
     def process(self, batch: DataFrame, batch_id: int, final: bool = False) -> None:
         """Apply one micro-batch as version ``batch_id``; with ``final`` every pending command is released."""
         st = self._load(batch_id)
@@ -248,6 +274,11 @@ class StreamTracker:
                 "seq", F.col("_reason").alias("reason")
             ).unionByName(refused)
 
+            if self.limit is not None:
+                running = prev_open.join(firsts, lines, "left").withColumnRenamed("_close_ts", "_next_ts")
+                forgotten = self._forgotten(running, opened, st["max_ts"], max_ts)
+                forgotten.write.mode("overwrite").parquet(self._path("forgotten", f"batch={batch_id}"))
+
             new_max_task = max_id(created_now)
             max_task_id = max(st["max_task_id"], new_max_task)
 
@@ -314,6 +345,11 @@ class StreamTracker:
         rows = self._valid_batches(self.spark.read.schema(schema).parquet(self._path("dropped")))
         return rows.groupBy("seq").agg(F.min_by("reason", "batch").alias("reason"))
 
+    def forgotten(self) -> DataFrame:
+        """Every entry reported as forgotten, also if it was stopped later."""
+        schema = f"{FORGOTTEN_SCHEMA}, batch long"
+        return self._valid_batches(self.spark.read.schema(schema).parquet(self._path("forgotten"))).drop("batch")
+
     def created_tasks(self) -> DataFrame:
         return self._read(self._latest(), "created", TASK_SCHEMA)
 
