@@ -7,6 +7,7 @@ import pytest
 from tests.conftest import data_dir, rows_of
 from tests.tracker_model import replay as model_replay
 from workledger.operators import tasks, tracking
+from workledger.plans import ingest
 from workledger.schema import DAY_ENTRY_COLUMNS, TASK_COLUMNS
 from workledger.sources.tables import apply_defaults, load_tables
 
@@ -146,3 +147,14 @@ def test_replay_in_two_parts_equals_whole(stored):
     timed = stored["commands"].where(F.col("ts").isNotNull())
     whole = tracking.replay_commands({**stored, "commands": timed}, by=("worker_id",), buckets=5)
     assert rows_of(second["day_entries"]) == rows_of(whole["day_entries"])
+
+
+def test_monthly_replay_records_commands_without_a_time(spark, tmp_path):
+    # Made-up commands over two months, one of them without a time.
+    times = [dt.datetime(2024, 5, 6, 8), None, dt.datetime(2024, 6, 3, 9)]
+    rows = [(seq, ts, "start", None, 1) for seq, ts in enumerate(times, 1)]
+    log = spark.createDataFrame(rows, "seq long, ts timestamp_ntz, action string, task_name string, worker_id long")
+    state = str(tmp_path / "state")
+    entries = ingest.replay_month_by_month(spark, str(tmp_path / "none"), log, state)
+    assert entries.count() == 2
+    assert [(r.seq, r.reason) for r in ingest.rejected_at(spark, state, 2).collect()] == [(2, "no_time")]

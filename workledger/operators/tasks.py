@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from workledger.functions.columns import ascii_lower, contains_pattern, name_key
-from workledger.functions.sizing import broadcast_if_small
 from workledger.operators.ids import assign_ids, max_id
 from workledger.schema import TASK_NAME_LIMIT
 from workledger.session import checkpoint_root, materialize
@@ -127,7 +126,7 @@ def name_resolution(db: Db, starts: DataFrame, base_id: int | None = None) -> tu
     )
     base = max_id(db["tasks"]) if base_id is None else base_id
     numbered = assign_ids(creators, ["ts", "seq"], base, id_col="_created_id")
-    # Written once: read for the size check, the lookup and the created tasks.
+    # Written once: read for the lookup and the created tasks.
     per_name = materialize(
         per_name.join(numbered.select("_key", "_created_id"), "_key", "left")
         .select(
@@ -155,8 +154,8 @@ def with_outcome(commands: DataFrame, per_name: DataFrame) -> DataFrame:
     """Add ``outcome``, ``reason`` and ``task_id`` to commands from the per-name resolution.
 
     Starts without a name and all stops are ``found`` with a NULL task.
-    The per-name table is broadcast when a count shows it is small.  In a
-    shuffle join, commands without a name carry a NULL name key salted
+    Spark knows the bytes of the written per-name table and broadcasts it
+    only if they are few.  In a shuffle join, commands without a name carry a NULL name key salted
     with their ``seq``, so they spread over all partitions instead of
     gathering under one NULL key, and still match nothing.
     """
@@ -168,7 +167,7 @@ def with_outcome(commands: DataFrame, per_name: DataFrame) -> DataFrame:
             "_salt": F.when(named, F.lit(0)).otherwise(F.col("seq")).cast("long"),
         }
     )
-    lookup = broadcast_if_small(per_name).withColumn("_salt", F.lit(0).cast("long"))
+    lookup = per_name.drop("_creator_name").withColumn("_salt", F.lit(0).cast("long"))
     joined = keyed.join(lookup, ["_key", "_salt"], "left")
     before_creator = (F.col("ts") < F.col("_creator_ts")) | (
         (F.col("ts") == F.col("_creator_ts")) & (F.col("seq") < F.col("_creator_seq"))
@@ -192,7 +191,7 @@ def with_outcome(commands: DataFrame, per_name: DataFrame) -> DataFrame:
     )
     return joined.withColumns(
         {"outcome": outcome, "reason": reason.cast("string"), "task_id": task_id.cast("long")}
-    ).drop("_key", "_salt", "_matches", "_stored_id", "_creator_ts", "_creator_seq", "_created_id", "_creator_name")
+    ).drop("_key", "_salt", "_matches", "_stored_id", "_creator_ts", "_creator_seq", "_created_id")
 
 
 def accepted_starts(commands: DataFrame) -> DataFrame:

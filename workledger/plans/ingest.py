@@ -165,13 +165,18 @@ def entries_at(spark: SparkSession, state: str, version: int) -> DataFrame:
     return closed.unionByName(_running(spark, state, version))
 
 
+def rejected_at(spark: SparkSession, state: str, version: int) -> DataFrame:
+    """Commands refused by the committed runs up to ``version``: ``seq`` and ``reason``."""
+    return _appended(spark, state, "rejected", None, "seq long, reason string", version)
+
+
 def replay_month_by_month(spark: SparkSession, source: str, log: DataFrame, state: str) -> DataFrame:
     """Apply ``log`` one calendar month of ``ts`` at a time, each run continuing from the last.
 
     Every run appends what it closed and created and commits under the
     month's label; a restart skips the months already committed and
     continues from the newest version.  Commands without a time belong to
-    no month and are never applied.  Returns ``day_entries`` after the last
+    no month; the first month's run takes them and records them as rejected.  Returns ``day_entries`` after the last
     run, repeated stored rows kept.
     """
     month_of = F.trunc(F.to_date("ts"), "month").alias("month")
@@ -183,8 +188,10 @@ def replay_month_by_month(spark: SparkSession, source: str, log: DataFrame, stat
             continue
         first = F.lit(month).cast("timestamp_ntz")
         after = F.add_months(F.lit(month), 1).cast("timestamp_ntz")
-        in_month = log.where((F.col("ts") >= first) & (F.col("ts") < after))
-        version = _apply_run(spark, source, state, in_month, label, one_row_per_id=False, skip_handled=False)
+        in_month = (F.col("ts") >= first) & (F.col("ts") < after)
+        if month == months[0]:
+            in_month |= F.col("ts").isNull()
+        version = _apply_run(spark, source, state, log.where(in_month), label, one_row_per_id=False, skip_handled=False)
     if version == 0:
         return load_tables(spark, source, ["day_entries"])["day_entries"]
     return entries_at(spark, state, version)
