@@ -8,7 +8,7 @@ from tests.conftest import assert_same_rows, data_dir, duck_over, rows_of
 from workledger.operators import checks
 from workledger.operators import checks_sql as csql
 from workledger.plans import jobs
-from workledger.sources.tables import apply_defaults
+from workledger.sources.tables import apply_defaults, table_path
 
 CASES = [
     (jobs.check_not_null, csql.NULLS_IN_REQUIRED_COLUMNS),
@@ -105,3 +105,22 @@ def test_quarantine_splits_every_row(spark, planted, tmp_path):
         clean = spark.read.parquet(f"{tmp_path}/clean/{name}.parquet")
         bad = spark.read.parquet(f"{tmp_path}/quarantine/{name}.parquet")
         assert clean.count() + bad.count() == df.count()
+
+
+def test_payments_may_refer_to_stored_bank_accounts(spark, tmp_path):
+    # Made-up rows: of two payments, one names an account that is not stored.
+    source = str(tmp_path / "in")
+    rows = {
+        "bank_accounts": "1 as id, '1' as number, 1 as bank_id, 1 as currency_id",
+        "banks": "1 as id, 'bank' as name, '1' as code, '1' as swift",
+        "currencies": "1 as id, 'CZK' as short_name",
+        "trade_subjects": "1 as id, 'party' as name",
+        "payments": "explode(array(1, 2)) as id, current_date() as date, 'salary' as type, 1 as currency_id, 1 as sender_id, 1 as receiver_id",
+    }
+    for name, columns in rows.items():
+        made = spark.sql(f"select {columns}")
+        if name == "payments":
+            made = made.withColumn("bank_account_id", made.id)
+        apply_defaults(made, name).write.parquet(table_path(source, name))
+    found = jobs.validate_and_quarantine(spark, source, str(tmp_path / "out"))
+    assert rows_of(found) == [("payments", 2, ("foreign_key",), 1)]

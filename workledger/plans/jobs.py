@@ -18,8 +18,8 @@ from workledger.plans.reports import reporting_day
 from workledger.schema import ALL_TABLES, CORE_TABLES, TABLES
 from workledger.session import checkpoint_root, new_scratch_dir
 from workledger.sources import sinks
+from workledger.sources.tables import load_stored, table_row_counts
 from workledger.sources.tables import load_tables as read_tables
-from workledger.sources.tables import table_row_counts
 
 TIME_TABLES = ("day_entries", "tasks", "projects", "trade_subjects")
 INVOICE_TABLES = ("invoices", "trade_subjects", "currencies", "exchange_rates")
@@ -208,11 +208,11 @@ def check_lengths(spark: SparkSession, source: str) -> DataFrame:
 
 
 def validate_and_quarantine(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Split every table into clean and quarantined rows below ``target``
+    """Split every stored table into clean and quarantined rows below ``target``
     (a new folder below the checkpoint root when not given)."""
     checkpoint_root(spark)
     target = target or new_scratch_dir(spark, "quarantine")
-    return checks.validate_and_quarantine(spark, _load(spark, source, CORE_TABLES), target)
+    return checks.validate_and_quarantine(spark, load_stored(spark, source), target)
 
 
 # Task lookup and tracking -------------------------------------------------

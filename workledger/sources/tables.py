@@ -54,22 +54,36 @@ def empty_table(spark: SparkSession, table: str | Table) -> DataFrame:
     return spark.createDataFrame([], spec.struct).where(F.lit(False))
 
 
-def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
-    """Read one table with its declared schema; an absent table is empty."""
-    spec = ALL_TABLES[name]
-    path = table_path(source, name)
+def _stored_columns(spark: SparkSession, path: str) -> set[str] | None:
+    """The columns that any file of a table has, or None for an absent table."""
     try:
         found = spark.read.parquet(path)
         if len(found.inputFiles()) > 1:  # files may differ in their columns
             found = spark.read.option("mergeSchema", "true").parquet(path)
-        stored = set(found.schema.fieldNames())
+        return set(found.schema.fieldNames())
     except AnalysisException as err:
         if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return empty_table(spark, spec)
+            return None
         raise
+
+
+def _read(spark: SparkSession, source: str, name: str, stored: set[str] | None) -> DataFrame:
+    spec = ALL_TABLES[name]
+    if stored is None:
+        return empty_table(spark, spec)
     fields = [f for f in spec.struct.fields if f.name in stored]
-    df = spark.read.schema(T.StructType(fields)).parquet(path)
-    return apply_defaults(df, spec)
+    return apply_defaults(spark.read.schema(T.StructType(fields)).parquet(table_path(source, name)), spec)
+
+
+def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
+    """Read one table with its declared schema; an absent table is empty."""
+    return _read(spark, source, name, _stored_columns(spark, table_path(source, name)))
+
+
+def load_stored(spark: SparkSession, source: str) -> Db:
+    """The core tables, and of the other declared ones those present at ``source``; without the command log."""
+    columns = {name: _stored_columns(spark, table_path(source, name)) for name in TABLES}
+    return {name: _read(spark, source, name, stored) for name, stored in columns.items() if name in CORE_TABLES or stored is not None}
 
 
 def load_tables(spark: SparkSession, source: str, names=None) -> Db:
@@ -104,6 +118,7 @@ __all__ = [
     "apply_defaults",
     "empty_table",
     "load_core",
+    "load_stored",
     "load_tables",
     "read_table",
     "table_path",
