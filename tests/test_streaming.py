@@ -188,3 +188,14 @@ def test_forgotten_entries_are_reported_once_before_their_stop(spark, tmp_path):
     # The stop of worker 1 repeats no report; worker 3 is stopped after 12 hours exactly, worker 4 an hour later.
     late_stops = [(4, 7, 8, "stop", 1), (5, 7, 8, "start", 3), (6, 7, 8, "start", 4), (7, 7, 20, "stop", 3), (8, 7, 21, "stop", 4), (9, 9, 0, "stop", 2)]
     assert reports_after(2, *late_stops) == first + [(4, 6, None, 7)]
+
+
+def test_a_batch_takes_all_new_files_without_a_number(spark, tmp_path):
+    log = spark.range(9).selectExpr("id AS seq", "timestamp_ntz'2025-07-01 08:00:00' AS ts", "'stop' AS action", "'' AS task_name", "1L AS worker_id")
+    batches = []
+    for _ in range(2):
+        log.repartition(3).write.mode("append").parquet(f"{tmp_path}/landing")
+        writer = command_stream(spark, f"{tmp_path}/landing", files_per_batch=None).writeStream
+        writer = writer.foreachBatch(lambda rows, _: batches.append(rows.count())).option("checkpointLocation", f"{tmp_path}/checkpoint")
+        writer.trigger(availableNow=True).start().awaitTermination()
+    assert batches == [9, 9]

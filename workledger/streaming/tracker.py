@@ -354,13 +354,16 @@ class StreamTracker:
         return self._read(self._latest(), "created", TASK_SCHEMA)
 
 
-def command_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
-    """The command log as a stream of Parquet files in ``landing``, read with the declared schema."""
-    return (
-        spark.readStream.schema(COMMANDS.struct)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(landing)
-    )
+def command_stream(spark: SparkSession, landing: str, files_per_batch: int | None = 1) -> DataFrame:
+    """The command log as a stream of Parquet files in ``landing``, read with the declared schema.
+
+    With ``files_per_batch`` None a batch takes all files that are new, which
+    suits a log that arrives in parts of many files each.
+    """
+    reader = spark.readStream.schema(COMMANDS.struct)
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(landing)
 
 
 def track(
