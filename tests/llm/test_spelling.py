@@ -58,3 +58,12 @@ def test_near_words_share_a_key():
 
 def test_no_words_no_rows(spark, tmp_path):
     assert jobs.spelling_variants(spark, write_tables(spark, str(tmp_path), [])).count() == 0
+
+
+def test_the_vocabulary_is_never_broadcast(spark, tmp_path, capsys):
+    words = spark.createDataFrame([("harbour", 9), ("harbor", 3), ("winter", 4)], "word string, n long")
+    words.write.parquet(str(tmp_path / "words"))
+    near = spelling.near_words(spark.read.parquet(str(tmp_path / "words")))
+    near.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+    assert sorted(map(tuple, near.collect())) == [("harbor", "harbour"), ("harbour", "harbor")]
