@@ -54,3 +54,12 @@ def test_tracking_jobs_write_their_outcome(spark, tmp_path):
     returned = jobs.replay_commands_by_worker(spark, data_dir("sf0.001"), str(tmp_path))
     assert spark.read.parquet(str(tmp_path / "day_entries.parquet")).count() == returned.count() > 0
     assert spark.read.parquet(str(tmp_path / "tasks.parquet")).count() > 0
+
+
+def test_commands_are_dealt_out_before_they_are_compared(spark, capsys):
+    commands = load_tables(spark, data_dir("sf0.001"), ["commands"])["commands"]
+    plan = _plan(tasks.accepted_commands(commands), capsys)
+    tree = plan[: plan.index("(1)")] if "(1)" in plan else plan
+    # The tree lists the last step first: all aggregation stands above the only exchange.
+    assert tree.count("Exchange") == 1
+    assert "HashAggregate" not in tree[tree.index("Exchange") :]

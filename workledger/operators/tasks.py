@@ -46,9 +46,11 @@ def search_tasks(db: Db, term: str, ignore_case: bool = False) -> DataFrame:
 def distinct_commands(commands: DataFrame) -> DataFrame:
     """One row per command: repeated deliveries are identical copies, so whole rows are compared, by hashing.
 
-    Filter rows and columns first; nothing is pushed below this step.
+    Filter rows and columns first; nothing is pushed below this step.  Hardly
+    any row is a copy, so rows are dealt out by ``seq`` before they are
+    compared: a task then holds its share of the log, not all of a large file.
     """
-    return commands.distinct()
+    return commands.repartition("seq").distinct()
 
 
 def is_valid_action() -> Column:
@@ -112,7 +114,8 @@ def name_resolution(db: Db, starts: DataFrame, base_id: int | None = None) -> tu
     ``base_id`` (default: the greatest stored task id).
     """
     checkpoint_root(starts.sparkSession)
-    named = starts.where(has_name()).withColumn("_key", name_key("task_name"))
+    # Dealt out evenly, as the first start of each name is found by sorting what a task holds.
+    named = starts.where(has_name()).select("ts", "seq", "task_name").repartition("seq").withColumn("_key", name_key("task_name"))
     fits = F.length("task_name") <= TASK_NAME_LIMIT
     first_fit = F.min(F.when(fits, F.struct("ts", "seq", "task_name")))
     per_key = named.groupBy("_key").agg(first_fit.alias("_first"))
