@@ -29,6 +29,7 @@ from workledger.operators import tasks as T
 from workledger.operators import tracking
 from workledger.operators.ids import max_id
 from workledger.schema import ALL_TABLES
+from workledger.session import materialize
 from workledger.sources.tables import apply_defaults, load_tables
 
 RUNS = "runs.parquet"
@@ -112,7 +113,7 @@ def _apply_run(
     nxt = version + 1
     if version == 0:
         stored = load_tables(spark, source, ["tasks", "day_entries"])
-        entries = stored["day_entries"].dropDuplicates(["id"]) if one_row_per_id else stored["day_entries"]
+        entries = materialize(stored["day_entries"].dropDuplicates(["id"]), "history") if one_row_per_id else stored["day_entries"]
         # The first run takes over the stored history once, as version 0.
         _append(stored["tasks"], state, "tasks", 0)
         _append(entries.where(F.col("stop").isNotNull()), state, "closed", 0, by_date=True)
@@ -129,11 +130,12 @@ def _apply_run(
             if skip_handled
             else spark.createDataFrame([], "seq long")
         )
-    fresh = T.distinct_commands(commands).join(handled, "seq", "left_anti")
+    fresh = materialize(T.distinct_commands(commands).join(handled, "seq", "left_anti"), "fresh-commands")
     out = tracking.replay_commands(
         {"tasks": tasks, "day_entries": running, "commands": fresh}, by=BY_WORKER, base_entry_id=base_entry
     )
-    result = out["day_entries"]
+    # Written once: laying the closed entries out by date alone reads them twice.
+    result = materialize(out["day_entries"], "entries")
     _append(result.where(F.col("stop").isNotNull()), state, "closed", nxt, by_date=True)
     _append(out["created"], state, "tasks", nxt)
     _append(fresh.select("seq"), state, "applied", nxt)
