@@ -49,6 +49,7 @@ from workledger.operators import tasks as T
 from workledger.operators.ids import BUCKET, max_id, with_buckets
 from workledger.operators.tracking import with_next_command
 from workledger.schema import COMMANDS, TASK_COLUMNS
+from workledger.session import materialize
 
 COMMAND_COLUMNS = COMMANDS.column_names
 COMMAND_SCHEMA = "seq long, ts timestamp_ntz, action string, task_name string, worker_id long"
@@ -210,7 +211,8 @@ class StreamTracker:
         lines = [f"_line_{c}" for c in self.by] or ["_line"]
         delay_us = int(self.delay.total_seconds() * 1_000_000)
 
-        rows = T.distinct_commands(batch.select(*COMMAND_COLUMNS))
+        # Written once: finding what is new and what is late takes several looks at the batch.
+        rows = materialize(T.distinct_commands(batch.select(*COMMAND_COLUMNS)), "batch")
         rows = self._unseen(rows, batch_id, st["max_seq"])
         rows = with_max_before(rows, "seq", "ts", "_before")
         before = F.greatest(F.col("_before"), F.lit(st["max_ts"]).cast("timestamp_ntz"))
@@ -239,7 +241,8 @@ class StreamTracker:
             starts = released.where(F.col("action") == T.START)
             per_name, created_now = T.name_resolution({"tasks": known_tasks}, starts, base_id=st["max_task_id"])
             created_now = created_now.persist()
-            resolved = T.with_outcome(released, per_name)
+            # Written once: every output below reads the released commands, and the entries among them, again.
+            resolved = materialize(T.with_outcome(released, per_name), "released")
             refused = resolved.where(F.col("outcome") == T.REJECTED).select("seq", "reason")
             applied = resolved.where(F.col("outcome") != T.REJECTED).select(*COMMAND_COLUMNS)
 
@@ -251,7 +254,7 @@ class StreamTracker:
             )
             still_open = prev_open.join(firsts, lines, "left_anti").drop(*lines)
             timeline = with_next_command(applied, self.by)
-            opened = timeline.where(F.col("action") == T.START)
+            opened = materialize(timeline.where(F.col("action") == T.START), "opened")
             opening = opened.select(
                 "worker_id", "seq", "task_name", F.to_date("ts").alias("date"), seconds_of_day("ts").alias("start"),
                 seconds_of_day("_next_ts").alias("stop"),
