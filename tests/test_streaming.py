@@ -12,7 +12,7 @@ from tests.conftest import data_dir
 from tests.tracker_model import late_seqs
 from tests.tracker_model import replay as model_replay
 from workledger.sources.tables import load_tables
-from workledger.streaming.tracker import StreamTracker, command_stream, track
+from workledger.streaming.tracker import StreamTracker, command_stream, track, with_max_before
 
 HOUR = dt.timedelta(hours=1)
 ARROW_COMMANDS = pa.schema(
@@ -199,3 +199,12 @@ def test_a_batch_takes_all_new_files_without_a_number(spark, tmp_path):
         writer = writer.foreachBatch(lambda rows, _: batches.append(rows.count())).option("checkpointLocation", f"{tmp_path}/checkpoint")
         writer.trigger(availableNow=True).start().awaitTermination()
     assert batches == [9, 9]
+
+
+def test_greatest_value_before_each_distinct_row_takes_one_shuffle_of_the_rows(spark, capsys):
+    rows = [(1, 10), (1, 10), (2, 5), (3, 12), (4, 7), (4, 7)]
+    found = with_max_before(spark.createDataFrame(rows, "seq long, v long"), "seq", "v", "before", buckets=2)
+    found.explain()
+    # One for the rows, and three for the table with a row for each bucket.
+    assert capsys.readouterr().out.count("Exchange") == 4
+    assert sorted((r.seq, r.v, r.before or 0) for r in found.collect()) == [(1, 10, 0), (2, 5, 10), (3, 12, 10), (4, 7, 12)]

@@ -66,15 +66,20 @@ TIMELINE = ("worker_id",)
 
 
 def with_max_before(df: DataFrame, order: str, value: str, out: str, buckets: int | None = None) -> DataFrame:
-    """Add ``out``: the greatest ``value`` over rows with a smaller ``order``.
+    """The distinct rows of ``df`` with ``out``: the greatest ``value`` over rows with a smaller ``order``.
 
-    Rows are cut into buckets of similar size along ``order``; within a
-    bucket a running window gives the maximum so far, and a table with one
-    row per bucket gives the maximum of all earlier buckets.
+    Rows are cut into buckets of similar size along ``order`` and sorted once
+    within their bucket: copies of a row then follow each other and only the
+    first is kept, and a running window gives the maximum so far.  A table with
+    one row per bucket gives the maximum of all earlier buckets.
     """
     bucketed = with_buckets(df, F.col(order), buckets)
+    same_row = Window.partitionBy(BUCKET, order, *[c for c in df.columns if c != order]).orderBy(order)
+    copies = same_row.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # Both windows below work on this one shuffle.
+    rows = bucketed.repartition(BUCKET).withColumn("_copy", F.count(F.lit(1)).over(copies)).where(F.col("_copy") == 1).drop("_copy")
     earlier_rows = Window.partitionBy(BUCKET).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-    within = bucketed.withColumn("_max_in", F.max(value).over(earlier_rows))
+    within = rows.withColumn("_max_in", F.max(value).over(earlier_rows))
     per_bucket = bucketed.groupBy(BUCKET).agg(F.max(value).alias("_bucket_max"))
     earlier_buckets = Window.orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     # One row per bucket: its size is bounded by the bucket count.
@@ -176,9 +181,8 @@ class StreamTracker:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         self.process(batch, 2 * batch_id)
 
-    def _unseen(self, rows: DataFrame, version: int, max_seq: int | None) -> DataFrame:
-        """Commands that no earlier batch had.  Only a batch that reaches back looks at what was handled."""
-        first = rows.agg(F.min("seq")).first()[0]
+    def _unseen(self, rows: DataFrame, version: int, first: int | None, max_seq: int | None) -> DataFrame:
+        """Commands that no earlier batch had.  Only a batch whose ``first`` seq reaches back looks at what was handled."""
         if max_seq is None or first is None or first > max_seq:
             return rows
         handled = self.spark.read.schema("seq long, batch long").parquet(self._path("handled"))
@@ -211,9 +215,12 @@ class StreamTracker:
         lines = [f"_line_{c}" for c in self.by] or ["_line"]
         delay_us = int(self.delay.total_seconds() * 1_000_000)
 
-        # Written once: finding what is new and what is late takes several looks at the batch.
-        rows = materialize(T.distinct_commands(batch.select(*COMMAND_COLUMNS)), "batch")
-        rows = self._unseen(rows, batch_id, st["max_seq"])
+        # Written as it comes: finding what is new and what is late takes several looks at the batch.
+        rows = materialize(batch.select(*COMMAND_COLUMNS), "batch")
+        seen = rows.agg(F.min("seq").alias("first"), F.max("seq").alias("s"), F.max("ts").alias("t")).first()
+        max_seq = max((x for x in (st["max_seq"], seen.s) if x is not None), default=None)
+        max_ts = max((x for x in (st["max_ts"], seen.t) if x is not None), default=None)
+        rows = self._unseen(rows, batch_id, seen.first, st["max_seq"])
         rows = with_max_before(rows, "seq", "ts", "_before")
         before = F.greatest(F.col("_before"), F.lit(st["max_ts"]).cast("timestamp_ntz"))
         late = F.col("ts").isNotNull() & before.isNotNull() & (F.col("ts") < before - F.expr(f"INTERVAL {delay_us} MICROSECONDS"))
@@ -222,81 +229,74 @@ class StreamTracker:
             .when(~T.is_valid_action() | F.col("action").isNull(), F.lit("action"))
             .when(F.col("ts").isNull(), F.lit("no_time"))
         )
-        classified = rows.withColumn("_reason", reason).drop("_before").persist()
-        try:
-            seen = classified.agg(F.max("seq").alias("s"), F.max("ts").alias("t")).first()
-            max_seq = max((x for x in (st["max_seq"], seen.s) if x is not None), default=None)
-            max_ts = max((x for x in (st["max_ts"], seen.t) if x is not None), default=None)
-
-            fresh = classified.where(F.col("_reason").isNull()).select(*COMMAND_COLUMNS)
-            candidates = st["pending"].select(*COMMAND_COLUMNS).unionByName(fresh)
-            if final or max_ts is None:
-                released, pending = candidates, candidates.where(F.lit(False))
-            else:
-                horizon = F.lit(max_ts - self.delay).cast("timestamp_ntz")
-                released = candidates.where(F.col("ts") < horizon)
-                pending = candidates.where(F.col("ts") >= horizon)
-
-            known_tasks = self.tasks.unionByName(st["created"].select(*TASK_COLUMNS))
-            starts = released.where(F.col("action") == T.START)
-            per_name, created_now = T.name_resolution({"tasks": known_tasks}, starts, base_id=st["max_task_id"])
-            created_now = created_now.persist()
-            # Written once: every output below reads the released commands, and the entries among them, again.
-            resolved = materialize(T.with_outcome(released, per_name), "released")
-            refused = resolved.where(F.col("outcome") == T.REJECTED).select("seq", "reason")
-            applied = resolved.where(F.col("outcome") != T.REJECTED).select(*COMMAND_COLUMNS)
-
-            firsts = applied.select(*line, "ts").groupBy(*lines).agg(F.min("ts").alias("_close_ts"))
-            prev_open = st["open"].select("*", *line)
-            closing = prev_open.join(firsts, lines, "inner").select(
-                "worker_id", "seq", "task_name", F.to_date("ts").alias("date"), seconds_of_day("ts").alias("start"),
-                seconds_of_day("_close_ts").alias("stop"),
-            )
-            still_open = prev_open.join(firsts, lines, "left_anti").drop(*lines)
-            timeline = with_next_command(applied, self.by)
-            opened = materialize(timeline.where(F.col("action") == T.START), "opened")
-            opening = opened.select(
-                "worker_id", "seq", "task_name", F.to_date("ts").alias("date"), seconds_of_day("ts").alias("start"),
-                seconds_of_day("_next_ts").alias("stop"),
-            )
-            open_now = still_open.unionByName(
-                opened.where(F.col("_next_ts").isNull()).select("worker_id", "seq", "task_name", "ts")
-            )
-            events = closing.unionByName(opening)
-            closed = events.where(F.col("stop").isNotNull())
-            delta = closed.groupBy("worker_id", "date").agg(
-                F.sum(duration()).alias("total"), F.count(F.lit(1)).alias("entries")
-            )
-            totals = (
-                st["totals"]
-                .unionByName(delta)
-                .groupBy("worker_id", "date")
-                .agg(F.sum("total").alias("total"), F.sum("entries").alias("entries"))
-            )
-            dropped = classified.where(F.col("_reason").isNotNull()).select(
-                "seq", F.col("_reason").alias("reason")
-            ).unionByName(refused)
-
-            if self.limit is not None:
-                running = prev_open.join(firsts, lines, "left").withColumnRenamed("_close_ts", "_next_ts")
-                forgotten = self._forgotten(running, opened, st["max_ts"], max_ts)
-                forgotten.write.mode("overwrite").parquet(self._path("forgotten", f"batch={batch_id}"))
-
-            new_max_task = max_id(created_now)
-            max_task_id = max(st["max_task_id"], new_max_task)
-
-            events.write.mode("overwrite").parquet(self._path("events", f"batch={batch_id}"))
-            dropped.write.mode("overwrite").parquet(self._path("dropped", f"batch={batch_id}"))
-            classified.select("seq").write.mode("overwrite").parquet(self._path("handled", f"batch={batch_id}"))
-            self._write(batch_id, "pending", pending)
-            self._write(batch_id, "open", open_now)
-            self._write(batch_id, "created", st["created"].unionByName(created_now))
-            self._write(batch_id, "totals", totals)
-            meta = self.spark.createDataFrame([(max_seq, max_ts, max_task_id)], META_SCHEMA)
-            self._write(batch_id, "meta", meta)
-            created_now.unpersist()
-        finally:
-            classified.unpersist()
+        # Written once: name resolution and several outputs read the distinct commands again.
+        classified = materialize(rows.withColumn("_reason", reason).drop("_before"), "classified")
+
+        fresh = classified.where(F.col("_reason").isNull()).select(*COMMAND_COLUMNS)
+        candidates = st["pending"].select(*COMMAND_COLUMNS).unionByName(fresh)
+        if final or max_ts is None:
+            released, pending = candidates, candidates.where(F.lit(False))
+        else:
+            horizon = F.lit(max_ts - self.delay).cast("timestamp_ntz")
+            released = candidates.where(F.col("ts") < horizon)
+            pending = candidates.where(F.col("ts") >= horizon)
+
+        known_tasks = self.tasks.unionByName(st["created"].select(*TASK_COLUMNS))
+        starts = released.where(F.col("action") == T.START)
+        per_name, created_now = T.name_resolution({"tasks": known_tasks}, starts, base_id=st["max_task_id"])
+        # Written once: every output below reads the released commands, and the entries among them, again.
+        resolved = materialize(T.with_outcome(released, per_name), "released")
+        refused = resolved.where(F.col("outcome") == T.REJECTED).select("seq", "reason")
+        applied = resolved.where(F.col("outcome") != T.REJECTED).select(*COMMAND_COLUMNS)
+
+        firsts = applied.select(*line, "ts").groupBy(*lines).agg(F.min("ts").alias("_close_ts"))
+        prev_open = st["open"].select("*", *line)
+        closing = prev_open.join(firsts, lines, "inner").select(
+            "worker_id", "seq", "task_name", F.to_date("ts").alias("date"), seconds_of_day("ts").alias("start"),
+            seconds_of_day("_close_ts").alias("stop"),
+        )
+        still_open = prev_open.join(firsts, lines, "left_anti").drop(*lines)
+        timeline = with_next_command(applied, self.by)
+        opened = materialize(timeline.where(F.col("action") == T.START), "opened")
+        opening = opened.select(
+            "worker_id", "seq", "task_name", F.to_date("ts").alias("date"), seconds_of_day("ts").alias("start"),
+            seconds_of_day("_next_ts").alias("stop"),
+        )
+        open_now = still_open.unionByName(
+            opened.where(F.col("_next_ts").isNull()).select("worker_id", "seq", "task_name", "ts")
+        )
+        events = closing.unionByName(opening)
+        closed = events.where(F.col("stop").isNotNull())
+        delta = closed.groupBy("worker_id", "date").agg(
+            F.sum(duration()).alias("total"), F.count(F.lit(1)).alias("entries")
+        )
+        totals = (
+            st["totals"]
+            .unionByName(delta)
+            .groupBy("worker_id", "date")
+            .agg(F.sum("total").alias("total"), F.sum("entries").alias("entries"))
+        )
+        dropped = classified.where(F.col("_reason").isNotNull()).select(
+            "seq", F.col("_reason").alias("reason")
+        ).unionByName(refused)
+
+        if self.limit is not None:
+            running = prev_open.join(firsts, lines, "left").withColumnRenamed("_close_ts", "_next_ts")
+            forgotten = self._forgotten(running, opened, st["max_ts"], max_ts)
+            forgotten.write.mode("overwrite").parquet(self._path("forgotten", f"batch={batch_id}"))
+
+        new_max_task = max_id(created_now)
+        max_task_id = max(st["max_task_id"], new_max_task)
+
+        events.write.mode("overwrite").parquet(self._path("events", f"batch={batch_id}"))
+        dropped.write.mode("overwrite").parquet(self._path("dropped", f"batch={batch_id}"))
+        classified.select("seq").write.mode("overwrite").parquet(self._path("handled", f"batch={batch_id}"))
+        self._write(batch_id, "pending", pending)
+        self._write(batch_id, "open", open_now)
+        self._write(batch_id, "created", st["created"].unionByName(created_now))
+        self._write(batch_id, "totals", totals)
+        meta = self.spark.createDataFrame([(max_seq, max_ts, max_task_id)], META_SCHEMA)
+        self._write(batch_id, "meta", meta)
         commit = self.spark.createDataFrame([(batch_id,)], "batch_id long")
         commit.write.mode("append").parquet(self._path("commits.parquet"))
 
