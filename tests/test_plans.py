@@ -63,3 +63,16 @@ def test_commands_are_dealt_out_before_they_are_compared(spark, capsys):
     # The tree lists the last step first: all aggregation stands above the only exchange.
     assert tree.count("Exchange") == 1
     assert "HashAggregate" not in tree[tree.index("Exchange") :]
+
+
+def _tree(df, capsys) -> str:
+    plan = _plan(df, capsys)
+    return plan[: plan.index("(1) ")] if "(1) " in plan else plan
+
+
+def test_next_command_takes_one_pass_over_the_sorted_log(spark, capsys):
+    commands = load_tables(spark, data_dir("sf0.001"), ["commands"])["commands"]
+    tree = _tree(tracking.with_next_command(commands, ("worker_id",), buckets=4), capsys)
+    # One window over the log, one over the table of first times; no join.
+    assert tree.count("Window") == 2
+    assert "Join" not in tree

@@ -48,22 +48,17 @@ def with_next_command(
 
     ``df`` must hold one row per ``seq`` with a non-NULL ``ts``.  ``cuts``
     (microsecond time keys) may be given to reuse buckets already computed.
+    Each (timeline, bucket) group gets one more row, dropped again at the end,
+    with the first time of the timeline's next non-empty bucket, so one sort of
+    the rows is enough.
     """
     bucketed = with_buckets(df, time_key("ts"), buckets, cuts)
-    in_group = Window.partitionBy(*by, BUCKET).orderBy("ts", "seq")
-    with_lead = bucketed.withColumn("_next_ts", F.lead("ts").over(in_group))
     firsts = bucketed.groupBy(*by, BUCKET).agg(F.min("ts").alias("_first_ts"))
-    # One row per (timeline, bucket): the first time of the next non-empty bucket.
     later = Window.partitionBy(*by).orderBy(BUCKET)
-    successors = firsts.select(*by, BUCKET, F.lead("_first_ts").over(later).alias("_succ_ts"))
-    inner = with_lead.where(F.col("_next_ts").isNotNull())
-    last = (
-        with_lead.where(F.col("_next_ts").isNull())
-        .drop("_next_ts")
-        .join(successors, [*by, BUCKET], "left")
-        .withColumnRenamed("_succ_ts", "_next_ts")
-    )
-    return inner.unionByName(last).drop(BUCKET)
+    ends = firsts.select(*by, BUCKET, F.lead("_first_ts").over(later).alias("ts"), F.lit(True).alias("_end"))
+    rows = bucketed.unionByName(ends.where(F.col("ts").isNotNull()), allowMissingColumns=True)
+    in_group = Window.partitionBy(*by, BUCKET).orderBy("ts", F.col("seq").asc_nulls_last())
+    return rows.withColumn("_next_ts", F.lead("ts").over(in_group)).where(F.col("_end").isNull()).drop(BUCKET, "_end")
 
 
 def first_command_per_timeline(commands: DataFrame, by: tuple[str, ...]) -> DataFrame:
