@@ -158,3 +158,18 @@ def test_monthly_replay_records_commands_without_a_time(spark, tmp_path):
     entries = ingest.replay_month_by_month(spark, str(tmp_path / "none"), log, state)
     assert entries.count() == 2
     assert [(r.seq, r.reason) for r in ingest.rejected_at(spark, state, 2).collect()] == [(2, "no_time")]
+
+
+def test_monthly_replay_returns_entries_running_over_a_month_end_once(spark, tmp_path):
+    # Made-up commands: one entry is closed in the next month, one is never closed.
+    times = [dt.datetime(2024, 5, 31, 23), dt.datetime(2024, 6, 1, 1), dt.datetime(2024, 7, 1, 9)]
+    rows = [(seq, ts, "start", None, 1) for seq, ts in enumerate(times, 1)]
+    log = spark.createDataFrame(rows, "seq long, ts timestamp_ntz, action string, task_name string, worker_id long")
+    entries = ingest.replay_month_by_month(spark, str(tmp_path / "none"), log, str(tmp_path / "state"))
+    assert sorted((r.id, r.start, r.stop or -1) for r in entries.collect()) == [(1, 82800, 3600), (2, 3600, 32400), (3, 32400, -1)]
+
+
+def test_distinct_commands_are_not_compared_again(spark, capsys):
+    log = spark.createDataFrame([(1, dt.datetime(2024, 5, 6), "start")], "seq long, ts timestamp_ntz, action string")
+    tasks.accepted_commands(log, copies=False).explain()
+    assert "Exchange" not in capsys.readouterr().out

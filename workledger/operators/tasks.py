@@ -57,9 +57,13 @@ def is_valid_action() -> Column:
     return F.col("action").isin(START, STOP)
 
 
-def accepted_commands(commands: DataFrame) -> DataFrame:
-    """Distinct commands whose action is exactly ``start`` or ``stop`` and whose time is known."""
-    return distinct_commands(commands.where(is_valid_action() & F.col("ts").isNotNull()))
+def accepted_commands(commands: DataFrame, copies: bool = True) -> DataFrame:
+    """Distinct commands whose action is exactly ``start`` or ``stop`` and whose time is known.
+
+    Without ``copies`` the commands are known to be distinct and are not compared again.
+    """
+    accepted = commands.where(is_valid_action() & F.col("ts").isNotNull())
+    return distinct_commands(accepted) if copies else accepted
 
 
 def has_name() -> Column:

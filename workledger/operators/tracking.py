@@ -90,7 +90,7 @@ def stop_entries(db: Db, by: tuple[str, ...] = ()) -> DataFrame:
     return close_open_entries(db["day_entries"], first_command_per_timeline(stops, by), by)
 
 
-def _resolved_commands(db: Db) -> tuple[DataFrame, DataFrame]:
+def _resolved_commands(db: Db, copies: bool = True) -> tuple[DataFrame, DataFrame]:
     """Accepted commands with their resolution, and the created tasks.
 
     The per-name resolution (one row per distinct name) and the resolved
@@ -100,7 +100,7 @@ def _resolved_commands(db: Db) -> tuple[DataFrame, DataFrame]:
     """
     checkpoint_root(db["commands"].sparkSession)
     per_name, created = T.name_resolution(db, T.timed_starts(db["commands"]))
-    resolved = materialize(T.with_outcome(T.accepted_commands(db["commands"]), per_name), "resolved-log")
+    resolved = materialize(T.with_outcome(T.accepted_commands(db["commands"], copies), per_name), "resolved-log")
     return resolved, created
 
 
@@ -190,17 +190,19 @@ def open_entries(db: Db) -> DataFrame:
 
 
 def replay_commands(
-    db: Db, by: tuple[str, ...] = (), buckets: int | None = None, base_entry_id: int | None = None
+    db: Db, by: tuple[str, ...] = (), buckets: int | None = None, base_entry_id: int | None = None, copies: bool = True
 ) -> dict[str, DataFrame]:
     """Apply the command log to stored tasks and entries.
 
     Returns ``tasks`` (stored plus created), ``created`` (the created tasks
     alone), ``day_entries`` (stored rows
-    with their new stops, plus the new entries) and ``rejected`` (commands
+    with their new stops, plus the new entries), both of these by themselves
+    (``stored_entries`` and ``new_entries``) and ``rejected`` (commands
     not applied, with the reason).  New entry ids start above
-    ``base_entry_id`` (default: the greatest id in ``day_entries``).
+    ``base_entry_id`` (default: the greatest id in ``day_entries``).  Without
+    ``copies`` the log is known to hold every command once.
     """
-    resolved, created = _resolved_commands(db)
+    resolved, created = _resolved_commands(db, copies)
     applied = resolved.where(F.col("outcome") != T.REJECTED)
     keep = list(dict.fromkeys(["seq", "ts", "action", "task_id", "worker_id", *by]))
     base = max_id(db["day_entries"]) if base_entry_id is None else base_entry_id
@@ -210,20 +212,23 @@ def replay_commands(
         "tasks": db["tasks"].unionByName(created),
         "created": created,
         "day_entries": _entry_columns(stored).unionByName(entries),
-        "rejected": rejected_commands(db, resolved),
+        "stored_entries": _entry_columns(stored),
+        "new_entries": entries,
+        "rejected": rejected_commands(db, resolved, copies),
     }
 
 
-def rejected_commands(db: Db, resolved: DataFrame | None = None) -> DataFrame:
+def rejected_commands(db: Db, resolved: DataFrame | None = None, copies: bool = True) -> DataFrame:
     """Every distinct command the replay does not apply, with the first reason that holds.
 
     ``action``: not exactly start or stop; ``no_time``: NULL ts;
     ``ambiguous`` or ``too_long``: a start whose name cannot be resolved.
     """
     if resolved is None:
-        resolved, _ = _resolved_commands(db)
+        resolved, _ = _resolved_commands(db, copies)
     unusable = ~T.is_valid_action() | F.col("action").isNull() | F.col("ts").isNull()
-    invalid = T.distinct_commands(db["commands"].where(unusable).select("seq", "ts", "action")).select(
+    found = db["commands"].where(unusable).select("seq", "ts", "action")
+    invalid = (T.distinct_commands(found) if copies else found).select(
         "seq",
         F.when(~T.is_valid_action() | F.col("action").isNull(), F.lit("action")).otherwise(F.lit("no_time")).alias(
             "reason"

@@ -9,9 +9,9 @@ retry overwrites what it left.
 
 The continuous ingest keeps work entries append-only.  A closed entry never
 changes again (commands only close open entries), so each run appends the
-entries it closed or created closed to ``closed/version=k``; only the
-running entries (one per worker, plus forgotten ones) are rewritten, in
-``v{k}/open``.  Created tasks, the handled ``seq`` values and the rejected
+entries it closed or created to ``closed/version=k``, and readers skip those
+that were still running then; the running entries (one per worker, plus
+forgotten ones) are rewritten by every run, in ``v{k}/open``.  Created tasks, the handled ``seq`` values and the rejected
 commands are appended the same way.  What a run writes therefore grows
 with the commands it applies, not with the size of the history.  It still
 reads the task table and the handled ``seq`` values whole.
@@ -132,11 +132,13 @@ def _apply_run(
         )
     fresh = materialize(T.distinct_commands(commands).join(handled, "seq", "left_anti"), "fresh-commands")
     out = tracking.replay_commands(
-        {"tasks": tasks, "day_entries": running, "commands": fresh}, by=BY_WORKER, base_entry_id=base_entry
+        {"tasks": tasks, "day_entries": running, "commands": fresh}, by=BY_WORKER, base_entry_id=base_entry, copies=False
     )
-    # Written once: laying the closed entries out by date alone reads them twice.
-    result = materialize(out["day_entries"], "entries")
-    _append(result.where(F.col("stop").isNotNull()), state, "closed", nxt, by_date=True)
+    # New entries come in order of time, so each task has few dates; the few stored ones are gathered by date.
+    entries = out["stored_entries"].repartition("date").unionByName(out["new_entries"])
+    appended = f"{state}/closed/version={nxt}"
+    entries.write.mode("overwrite").partitionBy("date").parquet(appended)
+    result = spark.read.schema(entries.schema).parquet(appended)
     _append(out["created"], state, "tasks", nxt)
     _append(fresh.select("seq"), state, "applied", nxt)
     _append(out["rejected"], state, "rejected", nxt)
@@ -163,7 +165,7 @@ def ingest_command_log(spark: SparkSession, source: str, log: DataFrame, state:
 
 def entries_at(spark: SparkSession, state: str, version: int) -> DataFrame:
     """``day_entries`` as of a committed ingest version: closed history plus running entries."""
-    closed = _appended(spark, state, "closed", "day_entries", None, version)
+    closed = _appended(spark, state, "closed", "day_entries", None, version).where(F.col("stop").isNotNull())
     return closed.unionByName(_running(spark, state, version))
 
 
